@@ -39,35 +39,33 @@ from profspark.operators.util import join_keys
 DEFAULT_BAND_BITS = 10
 
 
-def value_band(x: Column, bits: int = DEFAULT_BAND_BITS) -> Column:
-    """A long that never decreases as ``x`` grows: sign, exponent, ``bits`` mantissa bits.
+def value_band_sql(x: str, bits: int = DEFAULT_BAND_BITS) -> str:
+    """SQL text of a long that never decreases as ``x`` grows: sign, exponent, mantissa bits.
 
     ``floor(log2 |x|)`` can be off by one near powers of two, so the exponent is
     corrected against exact powers of two; the mantissa ``|x| / 2^e`` then lies
-    in [1, 2) exactly and its leading bits are exact too.
+    in [1, 2) exactly and its leading ``bits`` bits are exact too.
     """
     scale = 1 << bits
-    ax = F.abs(x)
-    e0 = F.floor(F.log2(ax))
+    ax = f"abs({x})"
+    e0 = f"floor(log2({ax}))"
     e = (
-        F.when(F.pow(F.lit(2.0), e0) > ax, e0 - 1)
-        .when(F.pow(F.lit(2.0), e0 + 1) <= ax, e0 + 1)
-        .otherwise(e0)
+        f"(CASE WHEN pow(2.0D, {e0}) > {ax} THEN {e0} - 1 "
+        f"WHEN pow(2.0D, {e0} + 1) <= {ax} THEN {e0} + 1 ELSE {e0} END)"
     )
-    mantissa = ax / F.pow(F.lit(2.0), e)
-    sub = F.floor((mantissa - 1.0) * float(scale))
-    mag = (e + 1075) * scale + sub + 1
-    top = F.lit(2200 * scale)
+    mag = f"(({e} + 1075) * {scale} + floor(({ax} / pow(2.0D, {e}) - 1.0D) * {float(scale)!r}D) + 1)"
+    top = 2200 * scale
     return (
-        F.when(x == 0, F.lit(0))
-        .when(x == float("inf"), top)
-        .when(x == float("-inf"), -top)
-        .when(x > 0, mag)
-        .otherwise(-mag)
-        .cast("long")
+        f"CAST(CASE WHEN {x} = 0 THEN 0 WHEN {x} = double('inf') THEN {top} "
+        f"WHEN {x} = double('-inf') THEN -{top} WHEN {x} > 0 THEN {mag} ELSE -{mag} END AS BIGINT)"
     )
 
 
+def value_band(x: str, bits: int = DEFAULT_BAND_BITS) -> Column:
+    """Column form of ``value_band_sql``; ``x`` is a column name or SQL text."""
+    return F.expr(value_band_sql(x, bits))
+
+
 def quantile_column_name(p: float) -> str:
     """Column name for quantile p: ``q25`` for quartiles, ``p05`` otherwise."""
     pct = round(p * 100, 6)
@@ -98,7 +96,7 @@ def distribution_profile(
             raise ValueError("quantile levels must lie in [0, 1]")
     value, count = F.col("value"), F.col("count")
 
-    banded = freq.select(*keys, value, count, value_band(value, band_bits).alias("_band"))
+    banded = freq.select(*keys, value, count, value_band("value", band_bits).alias("_band"))
     in_band = Window.partitionBy(*keys, "_band").orderBy("value").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -128,23 +126,22 @@ def distribution_profile(
         (F.col("_bstart") + F.col("_local_end")).alias("_cend"),
     )
 
-    n1 = F.col("_n") - 1
-    d = value - F.col("_mean")
+    rows = rows.withColumn("_d", F.col("value") - F.col("_mean"))
     aggs = [
         F.max("_n").alias("n"),
         F.max("_mean").alias("mean"),
-        F.sum(count * d * d).alias("_s2"),
-        F.sum(count * d * d * d).alias("_s3"),
-        F.sum(count * d * d * d * d).alias("_s4"),
+        F.expr("sum(count * _d * _d)").alias("_s2"),
+        F.expr("sum(count * _d * _d * _d)").alias("_s3"),
+        F.expr("sum(count * _d * _d * _d * _d)").alias("_s4"),
         F.min(value).alias("min"),
         F.max(value).alias("max"),
-        F.min(F.struct((-count).alias("neg"), value.alias("v"))).alias("_best"),
+        F.expr("min(named_struct('neg', -count, 'v', value))").alias("_best"),
     ]
     for i, p in enumerate(quantiles.values()):
-        h = F.lit(float(p)) * n1
-        for side, r in (("lo", F.floor(h)), ("hi", F.ceil(h))):
-            hit = (r >= F.col("_cstart")) & (r < F.col("_cend"))
-            aggs.append(F.max(F.when(hit, value)).alias(f"_{side}{i}"))
+        h = f"({float(p)!r}D * (_n - 1))"
+        for side, fn in (("lo", "floor"), ("hi", "ceil")):
+            r = f"{fn}({h})"
+            aggs.append(F.expr(f"max(CASE WHEN {r} >= _cstart AND {r} < _cend THEN value END)").alias(f"_{side}{i}"))
     agg = rows.groupBy(*keys).agg(*aggs)
 
     n = F.col("n").cast("double")
@@ -169,9 +166,8 @@ def distribution_profile(
         (-F.col("_best.neg")).alias("mode_count"),
     ]
     for i, (name, p) in enumerate(quantiles.items()):
-        h = F.lit(float(p)) * (F.col("n") - 1)
-        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        out.append((lo + (h - F.floor(h)) * (hi - lo)).alias(name))
+        h = f"({float(p)!r}D * (n - 1))"
+        out.append(F.expr(f"_lo{i} + ({h} - floor({h})) * (_hi{i} - _lo{i})").alias(name))
     return agg.select(*out)
 
 

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from profspark.functions.sqltext import clean_double as sql_clean_double
+from profspark.functions.sqltext import ident, string_lit
 from profspark.schema import positions_of
 
 
@@ -43,26 +45,21 @@ def feature_values(
     if not columns:
         raise ValueError("no columns to profile")
     pos = positions_of(df)
-    cells = F.array(
-        *[
-            F.struct(F.lit(pos[c]).alias("position"), clean_double(F.col(f"`{c}`")).alias("value"))
-            for c in columns
-        ]
+    cells = ", ".join(
+        f"named_struct('position', {pos[c]}, 'value', {sql_clean_double(ident(c))})" for c in columns
     )
-    long = df.select(*keys, *extra, F.inline(cells))
+    long = df.select(*keys, *extra, F.expr(f"inline(array({cells}))"))
     if not keep_missing:
         long = long.where(F.col("value").isNotNull())
     return long
 
 
-def name_map(positions: dict[str, int]) -> Column:
-    """A literal map from column position to column name."""
-    pairs = []
-    for name, p in sorted(positions.items(), key=lambda kv: kv[1]):
-        pairs += [F.lit(p), F.lit(name)]
-    return F.create_map(*pairs)
+def name_map_sql(positions: dict[str, int]) -> str:
+    """SQL text of a literal map from column position to column name."""
+    pairs = ", ".join(f"{p}, {string_lit(name)}" for name, p in sorted(positions.items(), key=lambda kv: kv[1]))
+    return f"map({pairs})"
 
 
 def feature_name(df: DataFrame, position_col: str = "position") -> Column:
     """The name of the column of ``df`` at ``position_col``."""
-    return F.element_at(name_map(positions_of(df)), F.col(position_col))
+    return F.expr(f"element_at({name_map_sql(positions_of(df))}, {ident(position_col)})")

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profspark.operators.long import clean_double
+from profspark.functions.sqltext import clean_double, ident
 
 MOMENT_FIELDS = ["n", "mean", "variance", "std", "skewness", "kurtosis", "min", "max"]
 
@@ -35,22 +35,23 @@ def wide_moments(
     cells are skipped per column.  The one-row-per-group result is then
     unpivoted to ``(by..., feature, fields...)``.
     """
+    parts = {
+        "n": "count({v})",
+        "n_missing": "count(1) - count({v})",
+        "mean": "avg({v})",
+        "variance": "var_samp({v})",
+        "std": "stddev_pop({v})",
+        "skewness": "skewness({v})",
+        "kurtosis": "kurtosis({v})",
+        "min": "min({v})",
+        "max": "max({v})",
+        "sum": "sum({v})",
+    }
     exprs = []
     for col in columns:
-        v = clean_double(F.col(f"`{col}`"))
-        parts = {
-            "n": F.count(v),
-            "n_missing": F.count(F.lit(1)) - F.count(v),
-            "mean": F.avg(v),
-            "variance": F.var_samp(v),
-            "std": F.stddev_pop(v),
-            "skewness": F.skewness(v),
-            "kurtosis": F.kurtosis(v),
-            "min": F.min(v),
-            "max": F.max(v),
-            "sum": F.sum(v),
-        }
-        exprs.append(F.struct(*[parts[f].alias(f) for f in fields]).alias(col))
+        v = clean_double(ident(col))
+        fields_sql = ", ".join(f"'{f}', {parts[f].format(v=v)}" for f in fields)
+        exprs.append(F.expr(f"named_struct({fields_sql})").alias(col))
     agg = df.groupBy(*by).agg(*exprs)
     long = agg.unpivot(list(by), list(columns), "feature", "_m")
     return long.select(*by, "feature", *[F.col(f"_m.{f}").alias(f) for f in fields])
