@@ -81,8 +81,8 @@ def distribution_profile(
     quantiles: Mapping[str, float] | None = None,
     band_bits: int = DEFAULT_BAND_BITS,
 ) -> DataFrame:
-    """Per group: ``n, mean, variance, std, skewness, kurtosis, min, max, mode,
-    mode_count`` and one column per entry of ``quantiles`` (name -> level).
+    """Per group: ``n, n_distinct, mean, variance, std, skewness, kurtosis, min,
+    max, mode, mode_count`` and one column per entry of ``quantiles`` (name -> level).
 
     ``variance`` has divisor n - 1 (NULL when n < 2), ``std`` divisor n;
     skewness m3 / m2^1.5 and excess kurtosis m4 / m2^2 - 3 are uncorrected and
@@ -129,6 +129,7 @@ def distribution_profile(
     rows = rows.withColumn("_d", F.col("value") - F.col("_mean"))
     aggs = [
         F.max("_n").alias("n"),
+        F.count(F.lit(1)).alias("n_distinct"),
         F.max("_mean").alias("mean"),
         F.expr("sum(count * _d * _d)").alias("_s2"),
         F.expr("sum(count * _d * _d * _d)").alias("_s3"),
@@ -152,6 +153,7 @@ def distribution_profile(
     out = [
         *keys,
         "n",
+        "n_distinct",
         "mean",
         F.when(F.col("n") < 2, F.lit(None).cast("double"))
         .when(spread, s2 / (n - 1))

@@ -30,7 +30,9 @@ from profspark.operators.moments import wide_moments
 from profspark.operators.sampling import DEFAULT_CAP, DEFAULT_SEED, capped_sample as capped_sample_op, row_hash
 from profspark.operators.shapiro import shapiro_wilk
 from profspark.operators.util import join_keys
+from profspark.plans import generic
 from profspark.plans import numeric as numeric_plans
+from profspark.sources import delivered
 from profspark.schema import BENIGN, MALIGNANT, MEASURE_COLUMNS, positions_of
 from profspark.session import work_dir
 from profspark.sources.tables import read_table
@@ -555,3 +557,63 @@ def specimen_exact_dedup(spark: SparkSession, root: str) -> DataFrame:
 def repeated_specimen_ids(spark: SparkSession, root: str) -> DataFrame:
     """Ids with several rows: row, version and batch counts and label disagreement."""
     return versions.repeated_ids(specimens(spark, root))
+
+
+# ------------------------------------------------------------ delivered files
+
+
+def _delivered(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
+    """Stage every batch's lines as one CSV file, read them back and classify each line."""
+    base = work_dir(spark, "delivered")
+    delivered.stage_files(read_table(spark, root, "case_lines"), f"{base}/files")
+    classified = delivered.classify_lines(delivered.read_staged(spark, f"{base}/files"))
+    return base, classified
+
+
+def _quarantine(spark: SparkSession, base: str, classified: DataFrame) -> DataFrame:
+    path = f"{base}/quarantine"
+    delivered.rejected(classified).write.mode("error").parquet(path)
+    return spark.read.parquet(path)
+
+
+def csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Typed specimen records of every valid delivered line; rejects go to quarantine."""
+    base, classified = _delivered(spark, root)
+    _quarantine(spark, base, classified)
+    return delivered.records(classified)
+
+
+def csv_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered lines that cannot be read as records, with the first failing rule."""
+    base, classified = _delivered(spark, root)
+    return _quarantine(spark, base, classified)
+
+
+def batch_ingest_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Declared record counts of received files against lines delivered, valid, rejected and skipped."""
+    base, classified = _delivered(spark, root)
+    return delivered.audit(classified, read_table(spark, root, "batches"))
+
+
+def descriptive_statistics_job(spark: SparkSession, root: str) -> DataFrame:
+    """Read the delivered files, summarise id, the measures and the diagnosis, write both summaries.
+
+    Returns the numeric summary; both summaries are written as CSV files
+    beside the staged files and the quarantine table.
+    """
+    base, classified = _delivered(spark, root)
+    _quarantine(spark, base, classified)
+    recs = delivered.records(classified).select("id", "diagnosis", *MEASURE_COLUMNS)
+    numeric = numeric_plans.numeric_summary(recs, ["id"] + MEASURE_COLUMNS).select(
+        "feature", "mode", "median", "mean", "variance", "q25", "q50", "q75"
+    )
+    cat = categorical.categorical_summary(recs, ["diagnosis"]).drop("position")
+    delivered.write_csv(numeric, f"{base}/numeric_summary")
+    delivered.write_csv(cat, f"{base}/categorical_summary")
+    schema = "feature string, mode double, median double, mean double, variance double, q25 double, q50 double, q75 double"
+    return spark.read.schema(schema).option("header", "true").csv(f"{base}/numeric_summary")
+
+
+def generic_table_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Type-driven profile of the delivery batches table."""
+    return generic.table_profile(read_table(spark, root, "batches"))
