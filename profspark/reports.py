@@ -30,7 +30,7 @@ from profspark.operators.moments import wide_moments
 from profspark.operators.sampling import DEFAULT_CAP, DEFAULT_SEED, capped_sample as capped_sample_op, row_hash
 from profspark.operators.shapiro import shapiro_wilk
 from profspark.operators.util import join_keys
-from profspark.plans import generic
+from profspark.plans import current, generic, incremental
 from profspark.plans import numeric as numeric_plans
 from profspark.sources import delivered
 from profspark.schema import BENIGN, MALIGNANT, MEASURE_COLUMNS, positions_of
@@ -617,3 +617,36 @@ def descriptive_statistics_job(spark: SparkSession, root: str) -> DataFrame:
 def generic_table_profile(spark: SparkSession, root: str) -> DataFrame:
     """Type-driven profile of the delivery batches table."""
     return generic.table_profile(read_table(spark, root, "batches"))
+
+
+# ------------------------------------------------------------ current versions
+
+
+def current_specimens_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Current version per specimen id, reached by upserting batches in arrival order.
+
+    The current table and its conflict side table are written under the
+    checkpoint folder, one committed version per step.
+    """
+    folder = work_dir(spark, "current-specimens")
+    current.upsert_batches(spark, specimens(spark, root), read_table(spark, root, "batches"), folder)
+    rows, _ = current.current_table(spark, folder)
+    return rows
+
+
+def current_numeric_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Numeric summary of the measures over current specimen versions only."""
+    rows, _ = current.current_versions(specimens(spark, root), read_table(spark, root, "batches"))
+    prof = numeric_plans.numeric_profile(
+        rows.select(*specimens(spark, root).columns), MEASURE_COLUMNS, quantiles=numeric_plans.SUMMARY_QUANTILES
+    )
+    return prof.select("feature", "n", "mode", "median", "mean", "variance", "q25", "q50", "q75")
+
+
+def incremental_profile_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Running per-measure profile merged batch by batch from per-batch partial profiles."""
+    folder = work_dir(spark, "running-profile")
+    incremental.apply_batches(
+        spark, specimens(spark, root), read_table(spark, root, "batches"), MEASURE_COLUMNS, folder
+    )
+    return incremental.running_profile(spark, folder)
