@@ -33,6 +33,7 @@ from profspark.operators.util import join_keys
 from profspark.plans import current, generic, incremental
 from profspark.plans import numeric as numeric_plans
 from profspark.sources import delivered
+from profspark.streaming import specimen_stream
 from profspark.schema import BENIGN, MALIGNANT, MEASURE_COLUMNS, positions_of
 from profspark.session import work_dir
 from profspark.sources.tables import read_table
@@ -650,3 +651,61 @@ def incremental_profile_merge(spark: SparkSession, root: str) -> DataFrame:
         spark, specimens(spark, root), read_table(spark, root, "batches"), MEASURE_COLUMNS, folder
     )
     return incremental.running_profile(spark, folder)
+
+
+# ------------------------------------------------------------ streams
+
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = work_dir(spark, name)
+    return f"{base}/output", f"{base}/checkpoint"
+
+
+def _specimen_stream(spark: SparkSession, root: str) -> DataFrame:
+    schema = specimens(spark, root).schema
+    return specimen_stream.file_stream(spark, root, schema, "specimens.parquet")
+
+
+def streaming_numeric_moments(spark: SparkSession, root: str) -> DataFrame:
+    """Running moments of every measure over the specimen stream, as published."""
+    out, ckpt = _stream_folders(spark, "stream-moments")
+    table = specimen_stream.EpochTable(spark, out)
+    specimen_stream.numeric_moments(_specimen_stream(spark, root), MEASURE_COLUMNS, table, ckpt)
+    return table.read()
+
+
+def streaming_value_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Running row counts per diagnosis value over the specimen stream."""
+    out, ckpt = _stream_folders(spark, "stream-value-counts")
+    table = specimen_stream.EpochTable(spark, out)
+    specimen_stream.value_counts(_specimen_stream(spark, root), "diagnosis", table, ckpt)
+    return table.read()
+
+
+def streaming_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Running approximate quartiles of every measure over the specimen stream."""
+    out, ckpt = _stream_folders(spark, "stream-quantiles")
+    table = specimen_stream.EpochTable(spark, out)
+    specimen_stream.quantiles_approx(_specimen_stream(spark, root), MEASURE_COLUMNS, table, ckpt)
+    return table.read()
+
+
+def streaming_daily_feature_means(spark: SparkSession, root: str) -> DataFrame:
+    """Daily per-measure counts and means by scan date, dropping rows over 30 days late."""
+    out, ckpt = _stream_folders(spark, "stream-daily-means")
+    table = specimen_stream.EpochTable(spark, out)
+    specimen_stream.daily_feature_means(
+        _specimen_stream(spark, root), read_table(spark, root, "batches"), MEASURE_COLUMNS, table, ckpt
+    )
+    return table.read()
+
+
+def streaming_current_specimens(spark: SparkSession, root: str) -> DataFrame:
+    """The current table of specimen versions kept up to date from the stream."""
+    out, ckpt = _stream_folders(spark, "stream-current")
+    table = specimen_stream.EpochTable(spark, f"{out}/top")
+    conflicts = specimen_stream.EpochTable(spark, f"{out}/conflicts")
+    specimen_stream.current_specimens(
+        _specimen_stream(spark, root), read_table(spark, root, "batches"), table, conflicts, ckpt
+    )
+    return specimen_stream.current_rows(table)
