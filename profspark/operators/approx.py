@@ -5,9 +5,9 @@ their cost is one pass over the data and a shuffle of small sketches.
 
 * ``approx_quantiles``: ``percentile_approx`` (Greenwald-Khanna style) with a
   relative rank error of ``1 / accuracy``; results are observed values.
-* ``approx_distinct_counts``: DataSketches HLL per column.  Small
-  cardinalities are held as exact coupon lists, so columns with few distinct
-  values come out exact.
+* ``approx_distinct_counts``: DataSketches HLL per column over 64-bit value
+  hashes.  Small cardinalities are held as exact coupon lists, so columns
+  with few distinct values come out exact.
 * ``frequent_values``: values above a share of their column's values, with
   their counts read from the frequency table.
 """
@@ -38,9 +38,13 @@ def approx_quantiles(
 
 
 def _hll_input(c, dt: T.DataType):
-    """A long or string per value that is equal exactly when the values count as the same."""
+    """A long per value that is equal exactly when the values count as the same.
+
+    Strings are hashed to 64 bits first: the sketch ignores empty strings,
+    which are values here.
+    """
     if isinstance(dt, T.StringType):
-        return c
+        return F.when(c.isNotNull(), F.xxhash64(c))
     if isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         return c.cast("long")
     return F.when(c.isNotNull(), F.xxhash64(comparable_value(c, dt)))
