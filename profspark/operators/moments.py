@@ -47,11 +47,16 @@ def wide_moments(
         "max": "max({v})",
         "sum": "sum({v})",
     }
+    # Clean each column once in a projection, so every aggregate buffer reads a
+    # plain column instead of re-evaluating the cleaning expression.
+    cleaned = df.select(
+        *[F.col(ident(b)) for b in by],
+        *[F.expr(clean_double(ident(c))).alias(f"_v{i}") for i, c in enumerate(columns)],
+    )
     exprs = []
-    for col in columns:
-        v = clean_double(ident(col))
-        fields_sql = ", ".join(f"'{f}', {parts[f].format(v=v)}" for f in fields)
+    for i, col in enumerate(columns):
+        fields_sql = ", ".join(f"'{f}', {parts[f].format(v=f'_v{i}')}" for f in fields)
         exprs.append(F.expr(f"named_struct({fields_sql})").alias(col))
-    agg = df.groupBy(*by).agg(*exprs)
+    agg = cleaned.groupBy(*by).agg(*exprs)
     long = agg.unpivot(list(by), list(columns), "feature", "_m")
     return long.select(*by, "feature", *[F.col(f"_m.{f}").alias(f) for f in fields])

@@ -397,17 +397,24 @@ def format_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distribution_summary(spark: SparkSession, root: str) -> DataFrame:
-    """The export table of the distribution report, in column order, as text."""
+    """The export table of the distribution report, in column order, as text.
+
+    Written as one headed CSV file under the checkpoint folder and read back
+    with its explicit all-text schema.
+    """
     report = feature_report(spark, root)
-    return report.select(
+    table = report.select(
         F.col("feature").alias("Feature"),
         fixed(F.col("skewness"), 3).alias("Skewness"),
         fixed(F.col("kurtosis"), 3).alias("Kurtosis"),
         percent(F.col("iqr_ratio"), 2).alias("IQR/Range"),
         fixed(F.col("shapiro_p_value"), 6).alias("Shapiro-Wilk p-value"),
         labels.yes_no(F.col("is_normal")).alias("Normal?"),
-        "position",
-    ).orderBy("position").drop("position")
+    )
+    path = f"{work_dir(spark, 'distribution-summary')}/distribution_summary"
+    delivered.write_csv(table, path)
+    schema = ", ".join(f"`{c}` string" for c in table.columns)
+    return spark.read.schema(schema).option("header", "true").csv(path)
 
 
 # ------------------------------------------------------------ by diagnosis
