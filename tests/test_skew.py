@@ -35,7 +35,8 @@ def test_quantiles_and_mode_with_hot_value(spark):
     df = frame(spark).repartition(6)
     r = numeric_profile(df, ["x"], quantiles=LEVELS).collect()[0]
     values = np.array([row[2] for row in skewed_rows()])
-    assert r.mode == 4.2 and r.mode_count == 3000 and r.n == 9000
+    assert (values == 4.2).sum() >= 3000
+    assert r.mode == 4.2 and r.mode_count == int((values == 4.2).sum()) and r.n == 9000
     for name, p in LEVELS.items():
         assert np.isclose(getattr(r, name), np.percentile(values, p * 100), rtol=1e-12)
     assert np.isclose(r.variance, values.var(ddof=1), rtol=1e-9)
