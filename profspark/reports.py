@@ -29,7 +29,6 @@ from profspark.operators.long import feature_name, feature_values
 from profspark.operators.moments import wide_moments
 from profspark.operators.sampling import DEFAULT_CAP, DEFAULT_SEED, capped_sample as capped_sample_op, row_hash
 from profspark.operators.shapiro import shapiro_wilk
-from profspark.operators.util import join_keys
 from profspark.plans import current, generic, incremental
 from profspark.plans import numeric as numeric_plans
 from profspark.sources import delivered
@@ -38,7 +37,6 @@ from profspark.schema import BENIGN, MALIGNANT, MEASURE_COLUMNS, positions_of
 from profspark.session import work_dir
 from profspark.sources.tables import read_table
 
-PERCENTILES = [k / 100 for k in range(1, 100)]
 QUANTILE_LEVELS = {"p05": 0.05, "q25": 0.25, "q50": 0.5, "q75": 0.75, "p95": 0.95}
 
 
