@@ -54,13 +54,14 @@ def capped_sample(
     cap: int = DEFAULT_CAP,
     seed: int = DEFAULT_SEED,
     hash_col: str | None = None,
+    prefix_col: str | None = None,
 ) -> DataFrame:
     """``(keys..., row_keys..., value)``: at most ``cap`` rows per group.
 
     ``values`` holds ``(keys..., row_keys..., value)`` without missing values.
     ``hash_col`` names a column that already holds ``row_hash(seed,
-    row_keys)``; computing it once per wide row before reshaping saves one
-    digest per cell.
+    row_keys)`` and ``prefix_col`` one with its ``hash_prefix``; computing
+    them once per wide row before reshaping saves work for every cell.
     """
     keys, row_keys = list(keys), list(row_keys)
     if cap < 1:
@@ -68,9 +69,8 @@ def capped_sample(
     if not row_keys:
         raise ValueError("a sample needs row keys to order rows reproducibly")
     h = F.col(hash_col) if hash_col else row_hash(seed, row_keys)
-    rows = values.select(*keys, *row_keys, "value", h.alias("_h")).withColumn(
-        "_hp", hash_prefix(F.col("_h"))
-    )
+    hp = F.col(prefix_col) if prefix_col else hash_prefix(h)
+    rows = values.select(*keys, *row_keys, "value", h.alias("_h"), hp.alias("_hp"))
 
     # Row counts below thresholds 2^60, 2^59, ..., 2^20 of the hash prefix.
     counts = rows.groupBy(*keys).agg(

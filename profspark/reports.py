@@ -27,7 +27,7 @@ from profspark.operators.frequency import value_frequencies
 from profspark.operators.histogram import histogram as histogram_op
 from profspark.operators.long import feature_name, feature_values
 from profspark.operators.moments import wide_moments
-from profspark.operators.sampling import DEFAULT_CAP, DEFAULT_SEED, capped_sample as capped_sample_op, row_hash
+from profspark.operators.sampling import DEFAULT_CAP, DEFAULT_SEED, capped_sample as capped_sample_op, hash_prefix, row_hash
 from profspark.operators.shapiro import shapiro_wilk
 from profspark.plans import current, generic, incremental
 from profspark.plans import numeric as numeric_plans
@@ -325,9 +325,11 @@ def histogram_with_markers(spark: SparkSession, root: str) -> DataFrame:
 def _sample(df: DataFrame, by: list[str] = ()) -> DataFrame:
     """The capped reproducible sample of every measure (cap 5000, seed 42)."""
     hashed = df.withColumn("_h", row_hash(DEFAULT_SEED, ["id", "batch_id"]))
-    long = feature_values(hashed, MEASURE_COLUMNS, keys=by, extra=["id", "batch_id", "_h"])
+    hashed = hashed.withColumn("_hp", hash_prefix(F.col("_h")))
+    long = feature_values(hashed, MEASURE_COLUMNS, keys=by, extra=["id", "batch_id", "_h", "_hp"])
     return capped_sample_op(
-        long, list(by) + ["position"], ["id", "batch_id"], DEFAULT_CAP, DEFAULT_SEED, hash_col="_h"
+        long, list(by) + ["position"], ["id", "batch_id"], DEFAULT_CAP, DEFAULT_SEED,
+        hash_col="_h", prefix_col="_hp",
     )
 
 
