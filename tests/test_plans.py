@@ -34,3 +34,12 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     text = plan_text(reports.late_scan_report(spark, sf0001))
     schema = text.split("ReadSchema: ")[1].split("\n")[0]
     assert "radius_mean" not in schema
+
+
+def test_core_profile_scans_once_and_reuses_the_frequency_table(spark, sf0001):
+    df = reports.numeric_summary(spark, sf0001)
+    df.collect()
+    final = plan_text(df).split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1
+    assert "ReusedExchange" in final
+    assert "CartesianProduct" not in final and "BroadcastNestedLoopJoin" not in final
