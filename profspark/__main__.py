@@ -17,6 +17,10 @@ import sys
 from profspark import reports
 
 
+# Report functions whose report name differs from the function name.
+RENAMED = {"feature_values_report": "feature_values"}
+
+
 def available() -> dict:
     """Every report function: public, taking exactly (spark, root)."""
     out = {}
@@ -24,7 +28,7 @@ def available() -> dict:
         if name.startswith("_") or fn.__module__ != reports.__name__:
             continue
         if list(inspect.signature(fn).parameters) == ["spark", "root"] and name != "specimens":
-            out[name.removesuffix("_report")] = fn
+            out[RENAMED.get(name, name)] = fn
     return out
 
 
