@@ -25,6 +25,7 @@ from profspark.operators.distribution import distribution_profile, value_band
 from profspark.operators.ranking import banded_rank, string_band
 from profspark.operators.util import join_keys
 from profspark.schema import categorical_columns, positions_of
+from profspark.session import saved
 
 CODE_QUANTILES = {"median_code": 0.5, "q25_code": 0.25, "q50_code": 0.5, "q75_code": 0.75}
 
@@ -73,10 +74,11 @@ def category_dictionary(df: DataFrame, columns: Sequence[str] | None = None) ->
 def encode(df: DataFrame, column: str, dictionary: DataFrame, code_col: str = "code") -> DataFrame:
     """``df`` with ``code_col`` holding the code of ``column`` (NULL for NULL).
 
-    The dictionary holds one row per category; Spark broadcasts it when its
-    measured size allows and shuffles both sides otherwise.
+    The dictionary holds one row per category.  It is written first, so Spark
+    knows its size when it plans the join: a small one is broadcast and no row
+    of ``df`` moves, a large one is shuffled.
     """
-    d = dictionary.where(F.col("feature") == column).select(
+    d = saved(df.sparkSession, dictionary, "dictionary").where(F.col("feature") == column).select(
         F.col("category").alias("_cat"), F.col("code").alias(code_col)
     )
     return df.join(d, df[f"`{column}`"].cast("string") == d["_cat"], "left").drop("_cat")

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from profspark.operators.util import join_keys
+from profspark.session import saved
 
 DEFAULT_CAP = 5000
 DEFAULT_SEED = 42
@@ -85,6 +86,8 @@ def capped_sample(
         for k in range(MAX_HALVINGS, 0, -1)
     )
     limits = counts.select(*keys, F.expr(f"CASE {branches} ELSE {1 << HASH_BITS}L END").alias("_limit"))
+    # One row per group, with its size known before the join: the cells are filtered where they are read.
+    limits = saved(values.sparkSession, limits, "sample-limits")
 
     kept = join_keys(rows, limits, keys).where(F.col("_hp") < F.col("_limit"))
     distinct = kept.groupBy(*keys, *row_keys, "value", "_h").agg(F.count(F.lit(1)).alias("_copies"))

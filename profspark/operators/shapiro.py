@@ -105,6 +105,7 @@ def shapiro_wilk(sample: DataFrame, keys: Sequence[str], value_col: str = "value
     consts = (
         ranked.groupBy(*keys)
         .agg(F.max("_n").alias("_n"), F.sum(F.col("_m") * F.col("_m")).alias("_S"))
+        .withColumn("_S", F.expr("CASE WHEN _n >= 3 THEN _S END"))  # fewer values have no constants
         .withColumns(
             {
                 "_mn": F.expr(_score_sql("_n", "_n")),

@@ -17,7 +17,7 @@ def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     """
     keys = list(keys)
     if not keys:
-        return left.crossJoin(right) if how == "inner" else left.join(right, how=how)
+        raise ValueError("a join needs keys")
     renamed = right.select(
         *[F.col(f"`{k}`").alias(f"__rk_{k}") for k in keys],
         *[F.col(f"`{c}`") for c in right.columns if c not in keys],
@@ -43,7 +43,3 @@ def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
         return out
     return out.drop(*[f"__rk_{k}" for k in keys])
 
-
-def cols(names: Sequence[str]):
-    """Backquoted column references, safe for names with dots or spaces."""
-    return [F.col(f"`{n}`") for n in names]

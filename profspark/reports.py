@@ -34,7 +34,7 @@ from profspark.plans import numeric as numeric_plans
 from profspark.sources import delivered
 from profspark.streaming import specimen_stream
 from profspark.schema import BENIGN, MALIGNANT, MEASURE_COLUMNS, positions_of
-from profspark.session import work_dir
+from profspark.session import saved, work_dir
 from profspark.sources.tables import read_table
 
 QUANTILE_LEVELS = {"p05": 0.05, "q25": 0.25, "q50": 0.5, "q75": 0.75, "p95": 0.95}
@@ -128,6 +128,16 @@ def negative_measure_cells(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def unit_error_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Measure cells 50 to 200 times their feature's median: probably recorded in a unit 100 times smaller."""
+    df = specimens(spark, root)
+    medians = numeric_plans.numeric_profile(df, MEASURE_COLUMNS, quantiles={"median": 0.5}).select("position", "median")
+    medians = saved(spark, medians.where("median > 0"), "medians")
+    cells = feature_values(df, MEASURE_COLUMNS, keys=["id", "batch_id"]).join(medians, "position")
+    cells = cells.where(F.col("value").between(50 * F.col("median"), 200 * F.col("median")))
+    return cells.select("id", "batch_id", feature_name(df).alias("feature"), "value", "median")
+
+
 def unknown_lab_batches(spark: SparkSession, root: str) -> DataFrame:
     """Batches whose lab code matches no known lab after trimming and upper-casing."""
     batches = read_table(spark, root, "batches")
@@ -242,21 +252,27 @@ def distribution_shape(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _shape_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Shape metrics and labels of all 30 measures; one without values gets the labels of undefined metrics."""
+    df = specimens(spark, root)
+    shape = numeric_plans.distribution_shape(df, MEASURE_COLUMNS)
+    shape = shape.drop("position", "tail_description", "iqr_description", "normality_description")
+    return numeric_plans.add_shape_labels(measures_frame(df).join(shape, "feature", "left"))
+
+
 def tail_label(spark: SparkSession, root: str) -> DataFrame:
     """Tail direction of every measure from its skewness."""
-    return distribution_shape(spark, root).select("feature", "skewness", "tail_description")
+    return _shape_labels(spark, root).select("feature", "skewness", "tail_description")
 
 
 def iqr_label(spark: SparkSession, root: str) -> DataFrame:
     """Width of the IQR relative to the central 90 % range, in words."""
-    return distribution_shape(spark, root).select("feature", "iqr_ratio", "iqr_description")
+    return _shape_labels(spark, root).select("feature", "iqr_ratio", "iqr_description")
 
 
 def normality_label(spark: SparkSession, root: str) -> DataFrame:
     """Closeness to a normal shape from skewness and excess kurtosis, in words."""
-    return distribution_shape(spark, root).select(
-        "feature", "skewness", "kurtosis", "normality_description"
-    )
+    return _shape_labels(spark, root).select("feature", "skewness", "kurtosis", "normality_description")
 
 
 def approx_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -670,7 +686,7 @@ def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
 
 def _specimen_stream(spark: SparkSession, root: str) -> DataFrame:
     schema = specimens(spark, root).schema
-    return specimen_stream.file_stream(spark, root, schema, "specimens.parquet")
+    return specimen_stream.file_stream(spark, f"{root}/specimens.parquet", schema)
 
 
 def streaming_numeric_moments(spark: SparkSession, root: str) -> DataFrame:
@@ -704,7 +720,7 @@ def streaming_daily_feature_means(spark: SparkSession, root: str) -> DataFrame:
     specimen_stream.daily_feature_means(
         _specimen_stream(spark, root), read_table(spark, root, "batches"), MEASURE_COLUMNS, table, ckpt
     )
-    return table.read()
+    return specimen_stream.daily_means(table)
 
 
 def streaming_current_specimens(spark: SparkSession, root: str) -> DataFrame:

@@ -13,8 +13,8 @@ loses nor double-counts rows.
 * ``quantiles_approx``: running approximate quartiles per measure from a
   mergeable quantile sketch.
 * ``daily_feature_means``: per UTC scan day and measure, count and mean of
-  rows that arrive at most 30 days after their scan, with a 30-day event-time
-  watermark bounding the state; updated days are merged into the table.
+  rows that arrive at most 30 days after their scan; each micro-batch's totals
+  are merged into the table.
 * ``current_specimens``: each micro-batch is merged into a current table
   keyed by id (see ``plans.current``), conflicts in a side table.
 """
@@ -37,14 +37,14 @@ EPOCH_DIR = re.compile(r"^epoch-(\d{12})$")
 LATE_LIMIT = "INTERVAL 30 DAYS"
 
 
-def file_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of the rows of the Parquet files in ``folder`` matching ``file_glob``."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+    """A stream of the rows of a Parquet table, be it one file or a folder of part files.
+
+    A stream reads a plain path as a folder; a pattern that matches only this
+    name works for both.
+    """
+    pattern = path if path.endswith(("*", "]", "}")) else f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
 class EpochTable:
@@ -149,36 +149,37 @@ def quantiles_approx(
 def daily_feature_means(
     stream: DataFrame, arrivals: DataFrame, columns: Sequence[str], table: EpochTable, checkpoint: str
 ) -> None:
-    """Per UTC scan day and measure: count and mean of rows at most 30 days late.
+    """Per UTC scan day and measure: count and total of rows at most 30 days late.
 
     ``arrivals`` is the static ``(batch_id, received_at)`` table; a row whose
-    batch is unknown is kept.  Updated day groups replace their old rows.
+    batch is unknown is kept.  Each micro-batch is added up by day and measure
+    and merged into the table of totals, so no order or split of the rows
+    changes the result and the state grows with days and measures only.
+    ``daily_means`` reads the table.
     """
     a = arrivals.select(F.col("batch_id").alias("_bid"), "received_at")
     rows = stream.join(a, stream["batch_id"] == a["_bid"], "left").where(
         F.col("scanned_at").isNotNull()
         & ~F.coalesce(F.col("received_at") > F.col("scanned_at") + F.expr(LATE_LIMIT), F.lit(False))
     )
-    rows = rows.withWatermark("scanned_at", "30 days")
-    long = _measure_long(rows, columns, keys=["scanned_at"])
-    agg = long.groupBy(F.window("scanned_at", "1 day").alias("_day"), "position").agg(
-        F.count("value").alias("n"), F.sum("value").alias("_sum")
-    )
-    out = agg.select(
-        utc_date(F.col("_day.start")).alias("day"),
-        feature_name(stream).alias("feature"),
-        "n",
-        (F.col("_sum") / F.col("n")).alias("mean"),
-    )
+    rows = rows.select(utc_date(F.col("scanned_at")).alias("day"), *[c for c in stream.columns if c != "scanned_at"])
 
-    def merge(updated: DataFrame, epoch: int) -> None:
+    def merge(batch: DataFrame, epoch: int) -> None:
+        long = _measure_long(batch, columns, keys=["day"])
+        totals = long.groupBy("day", "position").agg(F.count("value").alias("n"), F.sum("value").alias("total"))
+        totals = totals.select("day", feature_name(batch).alias("feature"), "n", "total")
         before = table.previous(epoch)
         if before is not None:
-            keep = before.join(updated.select("day", "feature"), ["day", "feature"], "left_anti")
-            updated = keep.unionByName(updated)
-        table.write(updated, epoch)
+            both = before.unionByName(totals)
+            totals = both.groupBy("day", "feature").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+        table.write(totals, epoch)
+
+    run_until_caught_up(rows, "append", merge, checkpoint)
+
 
-    run_until_caught_up(out, "update", merge, checkpoint)
+def daily_means(table: EpochTable) -> DataFrame:
+    """``day, feature, n, mean`` from the published totals."""
+    return table.read().select("day", "feature", "n", (F.col("total") / F.col("n")).alias("mean"))
 
 
 def current_specimens(

@@ -32,10 +32,10 @@ def split_stream(spark, odd):
 def _run(spark, split_stream, job, *args):
     folder, df = split_stream
     base = work_dir(spark, "test-stream")
-    stream = ss.file_stream(spark, folder, df.schema, "*.parquet")
+    stream = ss.file_stream(spark, folder, df.schema)
     table = ss.EpochTable(spark, f"{base}/out")
     for _ in range(2):  # the second run restarts from the checkpoint and finds nothing new
-        job(ss.file_stream(spark, folder, df.schema, "*.parquet"), *args, table, f"{base}/ckpt")
+        job(ss.file_stream(spark, folder, df.schema), *args, table, f"{base}/ckpt")
     return table
 
 
@@ -60,7 +60,7 @@ def test_current_specimens_match_batch(spark, split_stream, odd):
     top = ss.EpochTable(spark, f"{base}/top")
     conflicts = ss.EpochTable(spark, f"{base}/conflicts")
     for _ in range(2):
-        ss.current_specimens(ss.file_stream(spark, folder, df.schema, "*.parquet"), batches, top, conflicts, f"{base}/ckpt")
+        ss.current_specimens(ss.file_stream(spark, folder, df.schema), batches, top, conflicts, f"{base}/ckpt")
     expected, _ = current.current_versions(df, batches)
     assert_same_rows(ss.current_rows(top).toPandas(), expected.toPandas(), name="current")
 
@@ -81,27 +81,26 @@ def test_daily_means_one_batch_match_sql(spark, odd):
     assert_same_rows(got, expected, name="daily means")
 
 
-def test_daily_means_in_arrival_order_match_sql(spark, odd):
-    """Rows arriving batch by batch, none scanned after its batch arrived."""
-    batches = read_table(spark, odd, "batches")
-    arrivals = batches.select(F.col("batch_id").alias("_bid"), "received_at")
+@pytest.mark.parametrize("files", [1, 6])
+def test_daily_means_for_any_split_match_sql(spark, odd, tmp_path, files):
+    """All rows, also those scanned after their batch arrived, in shuffled files and with a restart."""
     df = read_table(spark, odd, "specimens")
-    sane = df.join(arrivals, df["batch_id"] == arrivals["_bid"], "left").where(
-        F.col("received_at").isNull() | F.col("scanned_at").isNull() | (F.col("scanned_at") <= F.col("received_at"))
-    ).select(*df.columns)
-    folder = work_dir(spark, "test-stream-daily")
-    order = current.batch_order(sane, batches)
-    size = -(-len(order) // 4)
-    for k in range(4):
-        chunk = order[k * size : (k + 1) * size]
-        sane.where(F.col("batch_id").isin(chunk)).coalesce(1).write.parquet(f"{folder}/in/chunk-{k}")
-    table = ss.EpochTable(spark, f"{folder}/out")
+    df.orderBy(F.xxhash64("id", "batch_id")).repartition(files).write.parquet(f"{tmp_path}/specimens.parquet")
+    table = ss.EpochTable(spark, f"{tmp_path}/out")
     for _ in range(2):
-        stream = ss.file_stream(spark, f"{folder}/in/*", df.schema, "*.parquet")
-        ss.daily_feature_means(stream, batches, MEASURE_COLUMNS, table, f"{folder}/ckpt")
-    sane.write.parquet(f"{folder}/all")
-    expected = _daily_sql(spark, f"{folder}/all/*.parquet", f"{odd}/batches.parquet")
-    assert_same_rows(table.read().toPandas(), expected, name="daily means in order")
+        stream = ss.file_stream(spark, f"{tmp_path}/specimens.parquet", df.schema)
+        ss.daily_feature_means(stream, read_table(spark, odd, "batches"), MEASURE_COLUMNS, table, f"{tmp_path}/checkpoint")
+    expected = _daily_sql(spark, f"{odd}/specimens.parquet", f"{odd}/batches.parquet")
+    assert_same_rows(ss.daily_means(table).toPandas(), expected, name="daily means")
+
+
+def test_stream_reports_read_a_folder_table(spark, odd, tmp_path):
+    from profspark import reports
+
+    df = read_table(spark, odd, "specimens")
+    df.repartition(3).write.parquet(f"{tmp_path}/specimens.parquet")
+    counts = reports.streaming_value_counts(spark, str(tmp_path))
+    assert_same_rows(counts.toPandas(), df.groupBy(F.col("diagnosis").alias("category")).count().toPandas(), name="folder table")
 
 
 def test_quantiles_within_rank_error(spark, split_stream):
