@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: words, bounded batches, saved tables."""
+"""Helpers shared by the corpus operators: words and bounded batches."""
 
 from __future__ import annotations
 
@@ -6,11 +6,9 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from profspark.session import work_dir
-
 #: A word is a run of anything but the six ASCII white-space characters.  Python's
 #: ``bytes.split()`` cuts at exactly these.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -50,14 +48,3 @@ def parts(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 4 <<
 def texts(column: pa.Array) -> list[bytes]:
     """The column's strings as UTF-8 bytes; null gives the empty string."""
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
-
-
-def saved(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared checkpoint folder and read it back.
-
-    This cuts the lineage, so a lost executor costs no earlier stage, and tells
-    the planner the table's true size.
-    """
-    path = work_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)

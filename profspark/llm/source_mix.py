@@ -15,7 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from profspark.llm.common import saved, word_count
+from profspark.llm.common import word_count
+from profspark.session import saved
 
 #: Seeded order is kept in this many slices, so documents of one length are never ranked in one task.
 SLICES = 1024
@@ -56,9 +57,13 @@ def fit_budget(counts: dict[int, int], budget: int, seed: int = 0) -> dict[int,
         return dict(counts)
     taken = {size: n * budget // total for size, n in counts.items()}
     left = budget - sum(size * n for size, n in taken.items())
+    reserve = 8 * max(counts)  # words that the last documents fill; the more, the more sums they can make
+    for size in sorted(counts):  # short ones are given back first, if nearly all documents are taken
+        back = min(taken[size], max(0, reserve - left) // size)
+        taken[size] -= back
+        left += back * size
     order = sorted(size for size in counts if counts[size] > taken[size])
     random.Random(seed).shuffle(order)
-    reserve = max(counts)
     for size in order:  # one more of each length, until few documents are missing
         if left - size >= reserve:
             taken[size] += 1
