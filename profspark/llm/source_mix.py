@@ -58,16 +58,16 @@ def fit_budget(counts: dict[int, int], budget: int, seed: int = 0) -> dict[int,
     taken = {size: n * budget // total for size, n in counts.items()}
     left = budget - sum(size * n for size, n in taken.items())
     reserve = 8 * max(counts)  # words that the last documents fill; the more, the more sums they can make
-    for size in sorted(counts):  # short ones are given back first, if nearly all documents are taken
+    for size in sorted(counts, reverse=True):  # one more of each length, the longest first
+        if counts[size] > taken[size] and left - size >= reserve:
+            taken[size] += 1
+            left -= size
+    for size in sorted(counts):  # the short ones are given back if nearly all documents are taken
         back = min(taken[size], max(0, reserve - left) // size)
         taken[size] -= back
         left += back * size
     order = sorted(size for size in counts if counts[size] > taken[size])
     random.Random(seed).shuffle(order)
-    for size in order:  # one more of each length, until few documents are missing
-        if left - size >= reserve:
-            taken[size] += 1
-            left -= size
     # reachable: bit i is set if lengths seen so far can add up to i.
     reachable, steps, within = 1, [], (1 << (left + 1)) - 1
     for size in order:
