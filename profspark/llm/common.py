@@ -31,13 +31,17 @@ def is_training_row(doc_id: Column) -> Column:
 
 
 def parts(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices whose string or binary column holds about ``max_bytes``, one row at least."""
+    """Cut batches into slices whose column holds about ``max_bytes``, one row at least.
+
+    The column has strings or bytes, or says itself how many bytes a row stands for.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
-        sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+        values = batch.column(column)
+        sizes = (values if pa.types.is_integer(values.type) else pc.binary_length(values)).fill_null(0)
         start, held = 0, 0
-        for i, size in enumerate(sizes.tolist()):
+        for i, size in enumerate(sizes.to_pylist()):
             if held and held + size > max_bytes:
                 yield batch.slice(start, i - start)
                 start, held = i, 0

@@ -84,7 +84,7 @@ def write_archive(pages: DataFrame, folder: str, captured_at: str = "1970-01-01T
     responses = spark.read.parquet(f"{folder}/payloads").select("digest", "response_id")
     refers_to = F.when((F.col("bytes") >= least_bytes) & ~F.col("page_id").eqNullSafe(F.col("response_id")), F.col("response_id"))
     records = _digests(pages, False).join(responses, "digest").withColumn("refers_to", refers_to)
-    records.select("page_id", "digest", _headers(captured_at).alias("headers")).write.parquet(f"{folder}/records")
+    records.select("page_id", "digest", "bytes", _headers(captured_at).alias("headers")).write.parquet(f"{folder}/records")
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,14 +97,14 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
-        for part in parts(batches, "packed", 1 << 20):
+        for part in parts(batches, "bytes"):
             payloads = [unpack(x) for x in part.column("packed").to_pylist()]
             for digest, payload in zip(part.column("digest").to_pylist(), payloads):
                 if hashlib.sha256(payload).digest() != digest:
                     raise ValueError(f"the payload stored under {digest.hex()} is damaged")
             yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("headers"), pa.array(payloads, pa.binary())], ["page_id", "headers", "payload"])
 
-    return joined.select("page_id", "headers", "digest", "packed").mapInArrow(run, "page_id long, headers string, payload binary")
+    return joined.select("page_id", "headers", "digest", "bytes", "packed").mapInArrow(run, "page_id long, headers string, payload binary")
 
 
 def header(name: str) -> Column:
