@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from profspark.llm.vector_blocks import highest, matrix, packed, ranked, unpacked, usable_vectors
 from profspark.session import saved
 
+HELD_ROWS = 1_000_000  # results that a task holds before it drops all but the best
+
 
 class ClusterTree:
     """Centres of a k-means tree; nodes without children are leaves."""
 
-    def __init__(self, sample: np.ndarray, branches: int = 8, leaf_rows: int = 100, seed: int = 0) -> None:
+    def __init__(self, sample: np.ndarray, branches: int = 8, leaf_rows: int = 500, seed: int = 0) -> None:
         self.rng, self.branches, self.leaf_rows = np.random.default_rng(seed), branches, leaf_rows
         self.centres: list[np.ndarray] = [sample.mean(axis=0)]
         self.children: list[np.ndarray] = [np.zeros(0, int)]
@@ -107,6 +109,16 @@ def _best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors:
         yield pa.RecordBatch.from_arrays([pa.array(query_ids[i + of[real]]), pa.array(ids[at[real]]), pa.array(scores[of[real], at[real]])], ["query_id", "vec_id", "score"])
 
 
+def _best_of(found: list[pa.RecordBatch], k: int) -> pa.RecordBatch:
+    """The ``k`` best of all rows found so far for each query."""
+    query, ids, scores = (np.concatenate([b.column(i).to_numpy() for b in found]) for i in range(3))
+    order = np.lexsort((ids, -scores, query))
+    query = query[order]
+    place = np.arange(len(query)) - np.searchsorted(query, query)
+    order = order[place < k]
+    return pa.RecordBatch.from_arrays([pa.array(query[place < k]), pa.array(ids[order]), pa.array(scores[order])], ["query_id", "vec_id", "score"])
+
+
 def nearest_neighbours(
     embeddings: DataFrame, every: int = 20, k: int = 20, recall: float = 0.95, sample_rows: int = 20_000, calibration_queries: int = 200
 ) -> DataFrame:
@@ -152,9 +164,17 @@ def nearest_neighbours(
     blocks = packed(vectors, filed).join(asked, ["part", "size"]).select("query_ids", "queries", "ids", "vectors")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The best of all blocks in the task for each query."""
+        held: list[pa.RecordBatch] = []
         for batch in batches:
             for query_ids, rows, ids, block in zip(*(c.to_pylist() for c in batch.columns)):
-                yield from _best(*unpacked(query_ids, rows), *unpacked(ids, block), k)
+                held += _best(*unpacked(query_ids, rows), *unpacked(ids, block), k)
+            if sum(map(len, held)) > HELD_ROWS:
+                held = [_best_of(held, k)]
+                if len(held[0]) > HELD_ROWS // 2:
+                    yield held.pop()
+        if held:
+            yield _best_of(held, k)
 
     return ranked(blocks.mapInArrow(score, "query_id long, vec_id long, score double"), k)
 
