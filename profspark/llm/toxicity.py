@@ -143,9 +143,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(chosen), "doc_id")
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 6000) -> ToxicityModel:
-    """Train on at most ``rows`` labelled documents; the held-out fifth of the ids is never used."""
-    sample = labelled_sample(docs, labels, "toxic", rows).select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, 200_000).alias("text"), "label")
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 6000, characters: int = 200_000) -> ToxicityModel:
+    """Train on at most ``rows`` labelled documents; the held-out fifth of the ids is never used.
+
+    ``characters`` bounds what training reads of each document, so that the sample fits
+    in memory; scoring always reads whole texts.
+    """
+    sample = labelled_sample(docs, labels, "toxic", rows).select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, characters).alias("text"), "label")
     found = sorted((r["doc_id"], r["text"].encode(), r["label"]) for r in sample.toLocalIterator())
     return train_toxicity([(t, y) for _, t, y in found])
 
