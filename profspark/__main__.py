@@ -22,12 +22,12 @@ RENAMED = {"feature_values_report": "feature_values"}
 
 
 def available() -> dict:
-    """Every report function: public, taking exactly (spark, root)."""
+    """Every report function: public, taking (spark, root) and perhaps a state folder."""
     out = {}
     for name, fn in inspect.getmembers(reports, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != reports.__name__:
             continue
-        if list(inspect.signature(fn).parameters) == ["spark", "root"] and name != "specimens":
+        if list(inspect.signature(fn).parameters) in (["spark", "root"], ["spark", "root", "state"]) and name != "specimens":
             out[RENAMED.get(name, name)] = fn
     return out
 
@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("report", nargs="?", help="report name (see --list)")
     parser.add_argument("data_folder", nargs="?", help="folder holding the specimen tables as Parquet")
     parser.add_argument("--out", help="output folder; prints the first rows when omitted")
+    parser.add_argument("--state", help="folder in which an incremental or streaming report keeps its state between runs")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     parser.add_argument("--list", action="store_true", help="list the reports and exit")
     args = parser.parse_args(argv)
@@ -47,10 +48,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.report not in table or not args.data_folder:
         parser.error("give a known report name and a data folder")
+    if args.state and "state" not in inspect.signature(table[args.report]).parameters:
+        parser.error(f"{args.report} keeps no state")
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"profspark-{args.report}").getOrCreate()
-    df = table[args.report](spark, args.data_folder)
+    df = table[args.report](spark, args.data_folder, **({"state": args.state} if args.state else {}))
     if args.out:
         writer = df.write.mode("error")
         if args.format == "csv":

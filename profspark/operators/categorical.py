@@ -8,7 +8,7 @@ are ranked in their own type before being shown as text.
 
 Everything starts from one count per column and category (an aggregate that
 combines on the map side), so later steps touch distinct categories, not rows.
-Codes and frequency ranks come from ``banded_rank``: no column's dictionary is
+Codes and frequency ranks are found range by range: no column's dictionary is
 ever ordered in a single task.
 """
 
@@ -17,12 +17,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from profspark.operators.distribution import distribution_profile, value_band
-from profspark.operators.ranking import banded_rank, string_band
+from profspark.operators.ranking import banded_rank, ordered_rank
 from profspark.operators.util import join_keys
 from profspark.schema import categorical_columns, positions_of
 from profspark.session import saved
@@ -30,17 +29,6 @@ from profspark.session import saved
 CODE_QUANTILES = {"median_code": 0.5, "q25_code": 0.25, "q50_code": 0.5, "q75_code": 0.75}
 
 
-def _band_for(dt: T.DataType, name: str) -> Column:
-    """A band that never decreases along the category order of type ``dt``."""
-    if isinstance(dt, T.StringType):
-        return string_band(F.col(name))
-    if isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
-        return value_band(f"CAST(unix_micros(CAST({name} AS TIMESTAMP)) AS DOUBLE)")
-    if isinstance(dt, T.DateType):
-        return value_band(f"CAST(unix_date({name}) AS DOUBLE)")
-    return F.lit(0).cast("long")
-
-
 def category_dictionary(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """``(feature, position, category, code, count)``: one row per column and category.
 
@@ -48,7 +36,6 @@ def category_dictionary(df: DataFrame, columns: Sequence[str] | None = None) ->
     """
     columns = list(columns) if columns is not None else categorical_columns(df)
     positions = positions_of(df)
-    types = {f.name: f.dataType for f in df.schema.fields}
     parts = []
     for c in columns:
         cat = F.col(f"`{c}`")
@@ -58,7 +45,7 @@ def category_dictionary(df: DataFrame, columns: Sequence[str] | None = None) ->
             .agg(F.count(F.lit(1)).alias("count"))
             .withColumn("position", F.lit(positions[c]))
         )
-        ranked = banded_rank(counts, ["position"], _band_for(types[c], "_cat"), [F.col("_cat")])
+        ranked = ordered_rank(counts, ["position"], [F.col("_cat")])
         parts.append(
             ranked.select(
                 F.lit(c).alias("feature"),

@@ -17,7 +17,7 @@ group is cut into value bands instead:
 2. A window keyed by ``(group, band)`` and ordered by value gives each row its
    running count inside its band; no task ever sees more than one band.
 3. The per-band totals (a table of at most a few thousand rows per group) give
-   every band its first rank and every group its size and mean.
+   every band its first rank and every group its size, mean and highest count.
 4. One aggregate per group then reads every row with its global rank range and
    returns n, mean, the central moments, min, max, the mode and, for each
    requested level, the values at ranks floor(h) and ceil(h).
@@ -106,13 +106,14 @@ def distribution_profile(
     running = whole.orderBy("_band").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     bands = (
         banded.groupBy(*keys, "_band")
-        .agg(F.sum(count).alias("_bn"), F.sum(count * value).alias("_bsx"))
+        .agg(F.sum(count).alias("_bn"), F.sum(count * value).alias("_bsx"), F.max(count).alias("_btop"))
         .select(
             *keys,
             "_band",
             (F.sum("_bn").over(running) - F.col("_bn")).alias("_bstart"),
             F.sum("_bn").over(whole).alias("_n"),
             (F.sum("_bsx").over(whole) / F.sum("_bn").over(whole)).alias("_mean"),
+            F.max("_btop").over(whole).alias("_top"),
         )
     )
 
@@ -122,6 +123,7 @@ def distribution_profile(
         count,
         "_n",
         "_mean",
+        "_top",
         (F.col("_bstart") + F.col("_local_end") - count).alias("_cstart"),
         (F.col("_bstart") + F.col("_local_end")).alias("_cend"),
     )
@@ -136,7 +138,8 @@ def distribution_profile(
         F.expr("sum(count * _d * _d * _d * _d)").alias("_s4"),
         F.min(value).alias("min"),
         F.max(value).alias("max"),
-        F.expr("min(named_struct('neg', -count, 'v', value))").alias("_best"),
+        F.expr("min(CASE WHEN count = _top THEN value END)").alias("mode"),
+        F.max("_top").alias("mode_count"),
     ]
     for i, p in enumerate(quantiles.values()):
         h = f"({float(p)!r}D * (_n - 1))"
@@ -164,27 +167,10 @@ def distribution_profile(
         F.when(spread & (s2 > 0), n * s4 / (s2 * s2) - 3.0).alias("kurtosis"),
         "min",
         "max",
-        F.col("_best.v").alias("mode"),
-        (-F.col("_best.neg")).alias("mode_count"),
+        "mode",
+        "mode_count",
     ]
     for i, (name, p) in enumerate(quantiles.items()):
         h = f"({float(p)!r}D * (n - 1))"
         out.append(F.expr(f"_lo{i} + ({h} - floor({h})) * (_hi{i} - _lo{i})").alias(name))
     return agg.select(*out)
-
-
-def exact_quantiles(
-    freq: DataFrame,
-    keys: Sequence[str],
-    probs: Sequence[float],
-    band_bits: int = DEFAULT_BAND_BITS,
-    level_col: str = "p",
-) -> DataFrame:
-    """``(keys..., p, value)``: exact quantiles in long form, one row per level."""
-    keys = list(keys)
-    names = {f"_q{i}": float(p) for i, p in enumerate(probs)}
-    prof = distribution_profile(freq, keys, names, band_bits)
-    pairs = F.array(*[F.struct(F.lit(p).alias("p"), F.col(n).alias("v")) for n, p in names.items()])
-    return prof.select(*keys, F.inline(pairs)).withColumnRenamed("p", level_col).withColumnRenamed(
-        "v", "value"
-    )

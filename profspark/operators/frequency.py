@@ -23,17 +23,3 @@ def value_frequencies(long: DataFrame, keys: Sequence[str], value_col: str = "va
         .groupBy(*keys, F.col(value_col).alias("value"))
         .agg(F.count(F.lit(1)).alias("count"))
     )
-
-
-def mode_from_frequencies(freq: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``(keys..., mode, mode_count)``: the most frequent value, smallest on ties.
-
-    ``min(struct(-count, value))`` is an ordinary aggregate with a map-side
-    partial step, so no group is ever gathered in one task.
-    """
-    best = F.min(F.struct((-F.col("count")).alias("neg"), F.col("value").alias("v")))
-    return (
-        freq.groupBy(*keys)
-        .agg(best.alias("_best"))
-        .select(*keys, F.col("_best.v").alias("mode"), (-F.col("_best.neg")).alias("mode_count"))
-    )

@@ -94,3 +94,28 @@ def histogram(
         F.when(F.col("bin") == bins - 1, F.col("hi")).otherwise(edge(F.col("bin") + 1, bins)).alias("upper"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in count_cols],
     )
+
+
+def histogram_drift(freq: DataFrame, keys: Sequence[str], part: str, bins: int = DEFAULT_BINS) -> DataFrame:
+    """``(keys..., part, n, distance, flagged)``: how far each part's histogram lies from its whole group's.
+
+    ``freq`` counts values by group and part.  All parts share the group's
+    bins.  The distance is half the summed difference of the bins' shares, 0
+    for equal shares and at most 1.  A part is flagged if it lies farther off
+    than ``n`` random values of the group would once in 10,000 times, and by
+    more than a twentieth.
+    """
+    keys = list(keys)
+    binned = join_keys(freq, group_ranges(freq, keys), keys).withColumn("bin", bin_index(F.col("value"), bins))
+    counts = binned.groupBy(*keys, part, "bin").agg(F.sum("count").alias("_c"))
+    whole = counts.groupBy(*keys, "bin").agg(F.sum("_c").alias("_w"))
+    totals = whole.groupBy(*keys).agg(F.sum("_w").alias("_all"))
+    sizes = counts.groupBy(*keys, part).agg(F.sum("_c").alias("n"))
+    rows = join_keys(join_keys(join_keys(counts, whole, [*keys, "bin"]), totals, keys), sizes, [*keys, part])
+    # Bins that the part leaves empty add the share that the group has there.
+    shares = rows.groupBy(*keys, part).agg(
+        F.max("n").alias("n"), F.expr("(sum(abs(_c / n - _w / _all)) + greatest(0.0D, 1.0D - sum(_w / _all))) / 2").alias("_d")
+    )
+    distance = F.expr("CASE WHEN _d < 1e-12 THEN 0.0D ELSE least(_d, 1.0D) END")
+    chance = F.expr(f"greatest(0.05D, sqrt({bins - 1} / n) / 2 + sqrt(ln(10000.0D) / (2 * n)))")
+    return shares.select(*keys, part, "n", distance.alias("distance"), (distance > chance).alias("flagged"))

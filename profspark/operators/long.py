@@ -63,3 +63,8 @@ def name_map_sql(positions: dict[str, int]) -> str:
 def feature_name(df: DataFrame, position_col: str = "position") -> Column:
     """The name of the column of ``df`` at ``position_col``."""
     return F.expr(f"element_at({name_map_sql(positions_of(df))}, {ident(position_col)})")
+
+
+def finite(long: DataFrame) -> DataFrame:
+    """The rows of a long table whose value is not infinite."""
+    return long.where("abs(value) < double('inf')")

@@ -2,8 +2,8 @@
 
 ``banded_rank`` numbers the rows of each group in a given order.  Each row
 also carries a band: a value that never decreases along the order and splits
-the group into many ranges (for strings, their leading bytes; for numbers, the
-exponent and leading mantissa bits).  A window keyed by ``(group, band)`` ranks
+the group into many ranges (for numbers, the exponent and leading mantissa bits;
+for any other type, ranges that Spark cuts from a sample).  A window keyed by ``(group, band)`` ranks
 rows inside their band, and a small per-band table turns that into the rank in
 the group by a running sum over bands.  No task sees more than one band.
 """
@@ -16,15 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from profspark.operators.util import join_keys
-
-
-def string_band(s: Column, nbytes: int = 2) -> Column:
-    """The first ``nbytes`` UTF-8 bytes of ``s`` as upper-case hex, in byte order.
-
-    Spark compares strings by their UTF-8 bytes, which is code-point order, so
-    this band never decreases as the string grows.
-    """
-    return F.hex(F.substring(F.encode(s, "UTF-8"), 1, nbytes))
+from profspark.session import saved
 
 
 def banded_rank(
@@ -59,3 +51,14 @@ def banded_rank(
     return out.withColumn(rank_col, F.col("_start") + F.col("_local")).drop(
         "_band", "_w", "_local", "_start"
     )
+
+
+def ordered_rank(df: DataFrame, keys: Sequence[str], order: Sequence[Column], rank_col: str = "_rank") -> DataFrame:
+    """``banded_rank`` for values of any type, such as strings that all begin alike.
+
+    Spark's range partitioning cuts the bands, so each holds about as many rows
+    whatever the values look like.  The rows are written with their band:
+    a task that runs again must not cut them anew.
+    """
+    ranges = df.repartitionByRange(*order).withColumn("_band", F.spark_partition_id())
+    return banded_rank(saved(df.sparkSession, ranges, "ranges"), keys, F.col("_band"), order, rank_col=rank_col)

@@ -3,10 +3,9 @@
 Royston's approximation (AS R94, Applied Statistics 44, 1995) in closed
 form: the coefficients come from normal scores of the ranks with polynomial
 corrections for the outermost pair, and the p-value from a normalising
-transform of W.  The input is a bounded sample per group (see
-``operators.sampling``), so the window that ranks values within a group sees
-at most a few thousand rows; everything else is Column arithmetic and one
-aggregate.
+transform of W.  ``shapiro_wilk`` takes a bounded sample per group (see
+``operators.sampling``), ``shapiro_wilk_all`` all values of groups of any size;
+once values have ranks, the test is Column arithmetic and one aggregate.
 
 With the sample sorted ascending and i = 1..n:
 
@@ -29,9 +28,12 @@ from pyspark.sql import functions as F
 
 from profspark.functions.normal import normal_quantile_sql, normal_upper_tail_sql
 from profspark.functions.sqltext import dbl, ident, poly
+from profspark.operators.distribution import value_band
+from profspark.operators.ranking import banded_rank
 from profspark.operators.util import join_keys
 
 MAX_SAMPLE = 5000
+STRETCH = 10_000
 
 # Royston's corrections of the outermost coefficients, powers u^1..u^5 (u = 1/sqrt(n)).
 POLY_AN = [0.221157, -0.147981, -2.071190, 4.434685, -2.706056]
@@ -87,64 +89,74 @@ def shapiro_wilk(sample: DataFrame, keys: Sequence[str], value_col: str = "value
     """``(keys..., n, w, p_value)`` for each group of ``sample``.
 
     ``sample`` holds at most ``MAX_SAMPLE`` values per group, which is the
-    range the approximation is built for.
+    range the approximation is built for; a window ranks each group.
     """
-    keys = list(keys)
     x = F.col(value_col)
     group = Window.partitionBy(*keys)
-    ordered = group.orderBy(value_col)
     ranked = sample.select(
         *keys,
         x.alias("_x"),
-        F.row_number().over(ordered).alias("_i"),
+        F.row_number().over(group.orderBy(value_col)).alias("_i"),
         F.count(F.lit(1)).over(group).alias("_n"),
         F.avg(x).over(group).alias("_mean"),
-    ).withColumn("_m", F.expr(_score_sql("_i", "_n")))
+    )
+    return _test_ranked(ranked, keys)
 
-    # Per-group constants: one row per group, each intermediate its own column.
-    consts = (
-        ranked.groupBy(*keys)
-        .agg(F.max("_n").alias("_n"), F.sum(F.col("_m") * F.col("_m")).alias("_S"))
-        .withColumn("_S", F.expr("CASE WHEN _n >= 3 THEN _S END"))  # fewer values have no constants
-        .withColumns(
-            {
-                "_mn": F.expr(_score_sql("_n", "_n")),
-                "_mn1": F.expr(_score_sql("_n - 1", "_n")),
-                "_u": F.expr("1.0D / sqrt(CAST(_n AS DOUBLE))"),
-            }
+
+def shapiro_wilk_all(freq: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``(keys..., n, w, p_value)`` over all values of each group, however many.
+
+    ``freq`` is a frequency table ``(keys..., value, count)`` of finite values.
+    Ranks are found band by band, and a value's ranks are listed in stretches
+    of ``STRETCH``, spread over the tasks, so neither a large group nor a hot
+    value stays in one of them.  Above ``MAX_SAMPLE`` values p leans high.
+    """
+    keys = list(keys)
+    totals = freq.groupBy(*keys).agg(
+        F.sum("count").alias("_n"), (F.sum(F.col("count") * F.col("value")) / F.sum("count")).alias("_mean")
+    )
+    placed = banded_rank(freq, keys, value_band("value"), [F.col("value")], F.col("count"))
+    stretches = join_keys(placed, totals, keys).select(
+        *keys, F.col("value").alias("_x"), "_n", "_mean", (F.col("_rank") + F.col("count")).alias("_last"),
+        F.expr(f"explode(sequence(_rank + 1, _rank + count, {STRETCH}L))").alias("_first"),
+    )
+    ranked = stretches.repartition(*keys, "_first").select(
+        *keys, "_x", "_n", "_mean", F.expr(f"explode(sequence(_first, least(_last, _first + {STRETCH - 1}L)))").alias("_i")
+    )
+    return _test_ranked(ranked, keys)
+
+
+def _test_ranked(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The test from one row per value: ``(keys..., _x, _i, _n, _mean)`` with ``_i`` its rank from 1.
+
+    The two outermost coefficients on each side depend on the sum of all
+    squared scores.  They multiply only four values, which are picked out on the
+    way, so one aggregate per group is enough.
+    """
+    keys = list(keys)
+    outer = "(_i = 1 OR _i = _n OR (_n > 5 AND (_i = 2 OR _i = _n - 1)))"
+    sums = (
+        ranked.withColumns({"_m": F.expr(_score_sql("_i", "_n")), "_d": F.expr("_x - _mean")})
+        .groupBy(*keys)
+        .agg(
+            F.max("_n").cast("long").alias("n"),
+            F.expr("sum(_m * _m)").alias("_S"),
+            F.expr(f"sum(CASE WHEN {outer} THEN 0.0D ELSE _m * _d END)").alias("_inner"),
+            F.expr("sum(_d * _d)").alias("_ssq"),
+            F.expr("max(_x) - min(_x)").alias("_range"),
+            F.expr("max(CASE WHEN _i = _n - 1 THEN _x END) - max(CASE WHEN _i = 2 THEN _x END)").alias("_range1"),
         )
+        .withColumn("_S", F.expr("CASE WHEN n >= 3 THEN _S END"))  # fewer values have no coefficients
+        .withColumns({"_mn": F.expr(_score_sql("n", "n")), "_mn1": F.expr(_score_sql("n - 1", "n")), "_u": F.expr("1.0D / sqrt(CAST(n AS DOUBLE))")})
         .withColumns(
             {
-                "_an": F.expr(f"_mn / sqrt(_S) + _u * {poly(POLY_AN, '_u')}"),
-                "_an1": F.expr(f"_mn1 / sqrt(_S) + _u * {poly(POLY_AN1, '_u')}"),
+                "_an": F.expr(f"CASE WHEN n = 3 THEN {dbl(math.sqrt(0.5))} ELSE _mn / sqrt(_S) + {poly([0.0, *POLY_AN], '_u')} END"),
+                "_an1": F.expr(f"CASE WHEN n > 5 THEN _mn1 / sqrt(_S) + {poly([0.0, *POLY_AN1], '_u')} ELSE 0.0D END"),
+                "_mn1": F.expr("CASE WHEN n > 5 THEN _mn1 ELSE 0.0D END"),
             }
         )
-        .withColumn(
-            "_phi",
-            F.expr(
-                "CASE WHEN _n > 5 THEN (_S - 2 * _mn * _mn - 2 * _mn1 * _mn1) "
-                "/ (1 - 2 * _an * _an - 2 * _an1 * _an1) "
-                "ELSE (_S - 2 * _mn * _mn) / (1 - 2 * _an * _an) END"
-            ),
-        )
-        .select(*keys, "_an", "_an1", "_phi")
-    )
-
-    rows = join_keys(ranked, consts, keys)
-    half = math.sqrt(0.5)
-    coeff = F.expr(
-        f"CASE WHEN _n = 3 THEN (CASE WHEN _i = 1 THEN {dbl(-half)} WHEN _i = 2 THEN 0.0D ELSE {dbl(half)} END) "
-        "WHEN _i = _n THEN _an WHEN _i = 1 THEN -_an "
-        "WHEN _n > 5 AND _i = _n - 1 THEN _an1 WHEN _n > 5 AND _i = 2 THEN -_an1 "
-        "ELSE _m / sqrt(_phi) END"
-    )
-    sums = rows.withColumns({"_a": coeff, "_d": F.expr("_x - _mean")}).groupBy(*keys).agg(
-        F.max("_n").alias("n"),
-        F.sum(F.col("_a") * F.col("_d")).alias("_sax"),
-        F.sum(F.col("_d") * F.col("_d")).alias("_ssq"),
-        F.min("_x").alias("_lo"),
-        F.max("_x").alias("_hi"),
+        .withColumn("_phi", F.expr("CASE WHEN n > 3 THEN (_S - 2 * _mn * _mn - 2 * _mn1 * _mn1) / (1 - 2 * _an * _an - 2 * _an1 * _an1) END"))
+        .withColumn("_sax", F.expr("coalesce(_inner / sqrt(_phi), 0.0D) + _an * _range + _an1 * coalesce(_range1, 0.0D)"))
     )
-    w = F.expr("CASE WHEN n >= 3 AND _hi > _lo AND _ssq > 0 THEN least(1.0D, _sax * _sax / _ssq) END")
-    out = sums.select(*keys, F.col("n").cast("long").alias("n"), w.alias("w"))
-    return with_p_value(out)
+    w = F.expr("CASE WHEN n >= 3 AND _range > 0 AND _ssq > 0 THEN least(1.0D, _sax * _sax / _ssq) END")
+    return with_p_value(sums.select(*keys, "n", w.alias("w")))

@@ -6,10 +6,10 @@ then the latest scan (NULL earliest).  When several distinct rows still tie,
 the id is a conflict and is set aside instead of guessed.
 
 ``current_versions`` computes this in one pass.  ``upsert_batches`` reaches
-the same table incrementally, applying delivery batches in arrival order and
-keeping, per id, every row that ties for the top; merging more rows into
-that state is idempotent and does not depend on the order of application, so
-restarts and repeated batches leave the result unchanged.
+the same table incrementally, merging the delivery batches that are new and
+keeping, per id, every row that ties for the top.  Merging is idempotent and
+does not depend on the order of batches, so restarts, repeated batches and late
+ones leave the result unchanged.
 """
 
 from __future__ import annotations
@@ -36,55 +36,26 @@ def current_versions(specimens: DataFrame, batches: DataFrame) -> tuple[DataFram
     return versions.split_conflicts(top, "id")
 
 
-def batch_order(specimens: DataFrame, batches: DataFrame) -> list[int]:
-    """Batch ids of the specimen rows in arrival order (unknown batches last, then by id).
+def upsert_batches(spark: SparkSession, specimens: DataFrame, batches: DataFrame, folder: str) -> Ledger:
+    """Merge the specimen rows of all pending batches into the current table under ``folder``.
 
-    One id per delivery batch is read on the driver to drive the steps.
-    """
-    present = specimens.select("batch_id").distinct()
-    arrivals = batches.select("batch_id", "received_at")
-    ordered = present.join(arrivals, "batch_id", "left").orderBy(
-        F.col("received_at").asc_nulls_last(), "batch_id"
-    )
-    return [r.batch_id for r in ordered.collect()]
-
-
-def upsert_batches(
-    spark: SparkSession,
-    specimens: DataFrame,
-    batches: DataFrame,
-    folder: str,
-    batches_per_step: int = 64,
-) -> Ledger:
-    """Merge specimen rows into the current table under ``folder``, batch by batch.
-
-    Each step merges up to ``batches_per_step`` pending batches (in arrival
-    order) into the newest committed state and commits a new version with the
-    rows tying for the top of each id and the conflicting ids.  Batches
-    already recorded as applied are skipped.
+    The newest committed state and the pending rows are merged in one step, which
+    commits a new version with the rows tying for the top of each id and the
+    conflicting ids.  Batches already recorded as applied are skipped.
     """
     ledger = Ledger(spark, folder)
-    order = batch_order(specimens, batches)
-    rows = with_arrival(specimens, batches)
-    done = ledger.applied()
-    done_ids = set() if done is None else {r.batch_id for r in done.collect()}
-    pending = [b for b in order if b not in done_ids]
-    for start in range(0, len(pending), batches_per_step):
-        step = pending[start : start + batches_per_step]
-        latest = ledger.latest()
-        incoming = rows.where(F.col("batch_id").isin(step))
-        if latest is not None:
-            incoming = incoming.unionByName(spark.read.parquet(f"{latest.path}/top"))
-        top = versions.latest_versions(incoming, "id", ORDER_COLS)
-        _, path = ledger.next_path()
-        top.write.mode("error").parquet(f"{path}/top")
-        written = spark.read.parquet(f"{path}/top")
-        _, conflicts = versions.split_conflicts(written, "id")
-        conflicts.write.mode("error").parquet(f"{path}/conflicts")
-        applied = spark.createDataFrame([(b,) for b in step], "batch_id long")
-        if latest is not None:
-            applied = applied.unionByName(spark.read.parquet(f"{latest.path}/applied"))
-        ledger.commit(path, applied)
+    pending = ledger.pending(specimens)
+    latest = ledger.latest()
+    if latest is not None and pending.isEmpty():
+        return ledger
+    incoming = with_arrival(specimens.join(pending, "batch_id", "left_semi"), batches)
+    if latest is not None:
+        incoming = incoming.unionByName(spark.read.parquet(f"{latest.path}/top"))
+    path = ledger.next_path()
+    versions.latest_versions(incoming, "id", ORDER_COLS).write.mode("error").parquet(f"{path}/top")
+    _, conflicts = versions.split_conflicts(spark.read.parquet(f"{path}/top"), "id")
+    conflicts.write.mode("error").parquet(f"{path}/conflicts")
+    ledger.commit(path, pending)
     return ledger
 
 

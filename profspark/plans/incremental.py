@@ -7,10 +7,10 @@ many parts): ``n = sum n_i``, ``mean = sum n_i mean_i / n`` and
 ``m2 = sum m2_i + sum n_i (mean_i - mean)^2``.  The running profile therefore
 equals the profile of all rows, whatever the order or grouping of batches.
 
-``apply_batches`` applies pending batches in arrival order, writes each
-step's per-batch partial profiles, merges them into the running profile and
-records the applied batches (see ``plans.ledger``), so a re-run skips work
-already done and a stopped run resumes from its last committed step.
+``apply_batches`` writes a partial profile for each pending batch, merges them
+into the running profile and records the applied batches (see
+``plans.ledger``), so a re-run skips work already done and a stopped run starts
+from the last committed version.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profspark.operators.moments import wide_moments
-from profspark.plans.current import batch_order
 from profspark.plans.ledger import Ledger
 
 PARTIAL_FIELDS = ["n", "n_missing", "mean", "m2", "min", "max"]
@@ -74,33 +73,20 @@ def profile_view(profile: DataFrame) -> DataFrame:
     )
 
 
-def apply_batches(
-    spark: SparkSession,
-    specimens: DataFrame,
-    batches: DataFrame,
-    columns: Sequence[str],
-    folder: str,
-    batches_per_step: int = 64,
-) -> Ledger:
-    """Profile pending batches step by step and merge them into the running profile."""
+def apply_batches(spark: SparkSession, specimens: DataFrame, columns: Sequence[str], folder: str) -> Ledger:
+    """Profile each pending batch in one pass over their rows and merge them into the running profile."""
     ledger = Ledger(spark, folder)
-    done = ledger.applied()
-    done_ids = set() if done is None else {r.batch_id for r in done.collect()}
-    pending = [b for b in batch_order(specimens, batches) if b not in done_ids]
-    for start in range(0, len(pending), batches_per_step):
-        step = pending[start : start + batches_per_step]
-        latest = ledger.latest()
-        _, path = ledger.next_path()
-        partials = batch_partials(specimens.where(F.col("batch_id").isin(step)), columns)
-        partials.write.mode("error").parquet(f"{path}/partials")
-        parts = spark.read.parquet(f"{path}/partials").drop("batch_id")
-        if latest is not None:
-            parts = parts.unionByName(spark.read.parquet(f"{latest.path}/profile"))
-        merge_partials(parts).write.mode("error").parquet(f"{path}/profile")
-        applied = spark.createDataFrame([(b,) for b in step], "batch_id long")
-        if latest is not None:
-            applied = applied.unionByName(spark.read.parquet(f"{latest.path}/applied"))
-        ledger.commit(path, applied)
+    pending = ledger.pending(specimens)
+    latest = ledger.latest()
+    if latest is not None and pending.isEmpty():
+        return ledger
+    path = ledger.next_path()
+    batch_partials(specimens.join(pending, "batch_id", "left_semi"), columns).write.mode("error").parquet(f"{path}/partials")
+    parts = spark.read.parquet(f"{path}/partials").drop("batch_id")
+    if latest is not None:
+        parts = parts.unionByName(spark.read.parquet(f"{latest.path}/profile"))
+    merge_partials(parts).write.mode("error").parquet(f"{path}/profile")
+    ledger.commit(path, pending)
     return ledger
 
 

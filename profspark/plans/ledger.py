@@ -1,10 +1,10 @@
 """Versioned job state with a log of applied delivery batches.
 
 Incremental jobs (the current-version table, the running profile) apply
-delivery batches step by step.  Each step writes a new version folder under
+new delivery batches whenever they run.  Each run writes a new version folder under
 the job's folder: the new state first, then the list of every batch applied
 so far.  Spark writes ``_SUCCESS`` only when a write commits, so a version
-counts once its batch list carries that marker.  A step that stopped half way
+counts once its batch list carries that marker.  A run that stopped half way
 leaves a folder without it, which is never read; the next run simply writes a
 newer version.  Nothing is deleted, and re-applying a batch is harmless
 because every merge here is idempotent.
@@ -18,6 +18,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from profspark.session import saved
+
 VERSION_DIR = re.compile(r"^v(\d{8})-[0-9a-f]+$")
 
 
@@ -66,11 +68,21 @@ class Ledger:
         v = self.latest()
         return None if v is None else self.spark.read.parquet(f"{v.path}/applied")
 
-    def next_path(self) -> tuple[int, str]:
+    def pending(self, rows: DataFrame) -> DataFrame:
+        """``(batch_id)`` of the batches in ``rows`` that are not applied yet, written so that the list stays fixed."""
+        found, done = rows.select("batch_id").distinct(), self.applied()
+        if done is not None:
+            found = found.join(done, "batch_id", "left_anti")
+        return saved(self.spark, found, "pending-batches")
+
+    def next_path(self) -> str:
+        """The folder of a new version."""
         v = self.latest()
         number = 1 if v is None else v.number + 1
-        return number, f"{self.folder}/v{number:08d}-{uuid.uuid4().hex[:8]}"
+        return f"{self.folder}/v{number:08d}-{uuid.uuid4().hex[:8]}"
 
-    def commit(self, path: str, applied: DataFrame) -> None:
-        """Write the cumulative batch list last; its commit makes the version visible."""
+    def commit(self, path: str, added: DataFrame) -> None:
+        """Write the list of all applied batches last; its commit makes the version visible."""
+        before = self.applied()
+        applied = added if before is None else added.unionByName(before)
         applied.select("batch_id").distinct().write.mode("error").parquet(f"{path}/applied")

@@ -15,20 +15,20 @@ uncorrected moment ratios.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from profspark.functions import labels
 from profspark.functions.formatting import fixed, percent
 from profspark.functions.dates import utc_date
-from profspark.operators import approx, categorical, columns, quality, versions
+from profspark.operators import approx, association, categorical, columns, quality, versions
 from profspark.operators.distribution import distribution_profile
 from profspark.operators.frequency import value_frequencies
-from profspark.operators.histogram import histogram as histogram_op
-from profspark.operators.long import feature_name, feature_values
+from profspark.operators.histogram import histogram as histogram_op, histogram_drift
+from profspark.operators.long import feature_name, feature_values, finite
 from profspark.operators.moments import wide_moments
 from profspark.operators.sampling import DEFAULT_CAP, DEFAULT_SEED, capped_sample as capped_sample_op, hash_prefix, row_hash
-from profspark.operators.shapiro import shapiro_wilk
+from profspark.operators.shapiro import shapiro_wilk, shapiro_wilk_all
 from profspark.plans import current, generic, incremental
 from profspark.plans import numeric as numeric_plans
 from profspark.sources import delivered
@@ -323,7 +323,10 @@ def histogram_by_diagnosis(spark: SparkSession, root: str) -> DataFrame:
 
 def histogram_with_markers(spark: SparkSession, root: str) -> DataFrame:
     """Every measure's 30-bin histogram with its Q1, median, Q3 and IQR on each row."""
-    df = specimens(spark, root)
+    return _histogram_with_markers(specimens(spark, root))
+
+
+def _histogram_with_markers(df: DataFrame) -> DataFrame:
     freq = _measure_freq(df)
     h = histogram_op(freq, ["position"])
     marks = distribution_profile(freq, ["position"], {"q1": 0.25, "median": 0.5, "q3": 0.75}).select(
@@ -379,7 +382,10 @@ def normality_verdict(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_report(spark: SparkSession, root: str) -> DataFrame:
     """Every measure in column order: shape metrics and labels with W, p and verdict."""
-    df = specimens(spark, root)
+    return _feature_report(specimens(spark, root))
+
+
+def _feature_report(df: DataFrame) -> DataFrame:
     shape = numeric_plans.distribution_shape(df, MEASURE_COLUMNS).drop("position")
     sw = _shapiro(df).select(
         "feature", F.col("w").alias("shapiro_statistic"), F.col("p_value").alias("shapiro_p_value")
@@ -418,7 +424,10 @@ def distribution_summary(spark: SparkSession, root: str) -> DataFrame:
     Written as one headed CSV file under the checkpoint folder and read back
     with its explicit all-text schema.
     """
-    report = feature_report(spark, root)
+    return _write_summary(feature_report(spark, root), f"{work_dir(spark, 'distribution-summary')}/distribution_summary")
+
+
+def _write_summary(report: DataFrame, path: str) -> DataFrame:
     table = report.select(
         F.col("feature").alias("Feature"),
         fixed(F.col("skewness"), 3).alias("Skewness"),
@@ -427,10 +436,9 @@ def distribution_summary(spark: SparkSession, root: str) -> DataFrame:
         fixed(F.col("shapiro_p_value"), 6).alias("Shapiro-Wilk p-value"),
         labels.yes_no(F.col("is_normal")).alias("Normal?"),
     )
-    path = f"{work_dir(spark, 'distribution-summary')}/distribution_summary"
     delivered.write_csv(table, path)
     schema = ", ".join(f"`{c}` string" for c in table.columns)
-    return spark.read.schema(schema).option("header", "true").csv(path)
+    return report.sparkSession.read.schema(schema).option("header", "true").csv(path)
 
 
 # ------------------------------------------------------------ by diagnosis
@@ -535,6 +543,50 @@ def lab_feature_profile(spark: SparkSession, root: str) -> DataFrame:
     return prof.select("lab_code", "lab_name", "feature", "n", "mean", "median", "std")
 
 
+def lab_normality(spark: SparkSession, root: str) -> DataFrame:
+    """Shapiro-Wilk test of every measure within each sending lab, over all of the lab's values."""
+    df = specimens(spark, root)
+    values = feature_values(_with_lab(spark, root), MEASURE_COLUMNS, keys=["lab_code"])
+    keys = ["lab_code", "position"]
+    sw = shapiro_wilk_all(value_frequencies(finite(values), keys), keys)
+    return sw.select("lab_code", feature_name(df).alias("feature"), "n", "w", "p_value", labels.is_normal(F.col("p_value")).alias("is_normal"))
+
+
+def batch_histogram_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Distance of each batch's 30-bin histogram from the whole table's, per measure, with unusual batches flagged."""
+    df = specimens(spark, root)
+    freq = value_frequencies(finite(feature_values(df, MEASURE_COLUMNS, keys=["batch_id"])), ["batch_id", "position"])
+    drift = histogram_drift(freq, ["position"], "batch_id")
+    return drift.select("batch_id", feature_name(df).alias("feature"), "n", "distance", "flagged")
+
+
+def measure_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of every pair of measures over the rows that have both."""
+    return association.correlations(specimens(spark, root), MEASURE_COLUMNS)
+
+
+def diagnosis_separation(spark: SparkSession, root: str) -> DataFrame:
+    """How well each measure alone tells malignant from benign rows, best first by ``rank``."""
+    df = specimens(spark, root)
+    auc = association.separation(_labelled(df), MEASURE_COLUMNS, F.col("diagnosis") == MALIGNANT)
+    out = measures_frame(df).join(auc, "position", "left")
+    strength = F.abs(F.col("auc") - 0.5).desc_nulls_last()
+    zero = F.lit(0).cast("long")
+    return out.select(
+        "feature", F.coalesce("n_negative", zero).alias("n_b"), F.coalesce("n_positive", zero).alias("n_m"), "auc",
+        F.row_number().over(Window.orderBy(strength, "position")).alias("rank"),  # one row per measure
+    )
+
+
+def measure_repeatability(spark: SparkSession, root: str) -> DataFrame:
+    """How much repeated measurements of one specimen differ, per measure."""
+    df = specimens(spark, root)
+    within = association.spread_within(versions.exact_dedup(df), "id", MEASURE_COLUMNS)
+    zero = F.lit(0).cast("long")
+    out = measures_frame(df).join(within, "feature", "left")
+    return out.select("feature", F.coalesce("n_ids", zero).alias("n_ids"), F.coalesce("n_values", zero).alias("n_values"), "within_std")
+
+
 def batch_feature_profile(spark: SparkSession, root: str) -> DataFrame:
     """Count, missing cells, mean, population std, min and max of every measure per batch."""
     df = specimens(spark, root)
@@ -594,23 +646,22 @@ def _delivered(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
     return base, classified
 
 
-def _quarantine(spark: SparkSession, base: str, classified: DataFrame) -> DataFrame:
-    path = f"{base}/quarantine"
-    delivered.rejected(classified).write.mode("error").parquet(path)
-    return spark.read.parquet(path)
+def _load(spark: SparkSession, root: str) -> tuple[str, DataFrame, DataFrame]:
+    """Write the delivered lines' records and, beside them, the quarantine; returns the folder and both tables."""
+    base, classified = _delivered(spark, root)
+    delivered.records(classified).write.mode("error").parquet(f"{base}/records")
+    delivered.rejected(classified).write.mode("error").parquet(f"{base}/quarantine")
+    return base, spark.read.parquet(f"{base}/records"), spark.read.parquet(f"{base}/quarantine")
 
 
 def csv_scan(spark: SparkSession, root: str) -> DataFrame:
     """Typed specimen records of every valid delivered line; rejects go to quarantine."""
-    base, classified = _delivered(spark, root)
-    _quarantine(spark, base, classified)
-    return delivered.records(classified)
+    return _load(spark, root)[1]
 
 
 def csv_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Delivered lines that cannot be read as records, with the first failing rule."""
-    base, classified = _delivered(spark, root)
-    return _quarantine(spark, base, classified)
+    return _load(spark, root)[2]
 
 
 def batch_ingest_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -625,9 +676,8 @@ def descriptive_statistics_job(spark: SparkSession, root: str) -> DataFrame:
     Returns the numeric summary; both summaries are written as CSV files
     beside the staged files and the quarantine table.
     """
-    base, classified = _delivered(spark, root)
-    _quarantine(spark, base, classified)
-    recs = delivered.records(classified).select("id", "diagnosis", *MEASURE_COLUMNS)
+    base, records, _ = _load(spark, root)
+    recs = records.select("id", "diagnosis", *MEASURE_COLUMNS)
     numeric = numeric_plans.numeric_summary(recs, ["id"] + MEASURE_COLUMNS).select(
         "feature", "mode", "median", "mean", "variance", "q25", "q50", "q75"
     )
@@ -638,6 +688,24 @@ def descriptive_statistics_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema).option("header", "true").csv(f"{base}/numeric_summary")
 
 
+def distribution_analysis_job(spark: SparkSession, root: str) -> DataFrame:
+    """Read the delivered files, describe the shape of every measure and test it for normality.
+
+    Histograms with their markers, the full report and its summary as one CSV
+    file are written beside the records and the quarantine.
+    """
+    base, records, _ = _load(spark, root)
+    recs = records.select("id", "diagnosis", *MEASURE_COLUMNS, "batch_id")
+    _histogram_with_markers(recs).write.mode("error").parquet(f"{base}/histograms")
+    _feature_report(recs).write.mode("error").parquet(f"{base}/report")
+    report = spark.read.parquet(f"{base}/report").orderBy("position")
+    _write_summary(report, f"{base}/distribution_summary")
+    return report.select(
+        "feature", "position", "n", "skewness", "kurtosis", "iqr_ratio", "tail_description", "iqr_description",
+        "normality_description", "shapiro_statistic", "shapiro_p_value", "is_normal",
+    )
+
+
 def generic_table_profile(spark: SparkSession, root: str) -> DataFrame:
     """Type-driven profile of the delivery batches table."""
     return generic.table_profile(read_table(spark, root, "batches"))
@@ -646,13 +714,13 @@ def generic_table_profile(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ current versions
 
 
-def current_specimens_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Current version per specimen id, reached by upserting batches in arrival order.
+def current_specimens_upsert(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Current version per specimen id, reached by upserting the batches that are new.
 
-    The current table and its conflict side table are written under the
-    checkpoint folder, one committed version per step.
+    The current table and its conflict side table are kept in the folder
+    ``state``, one committed version per run; without one, a new folder is used.
     """
-    folder = work_dir(spark, "current-specimens")
+    folder = state or work_dir(spark, "current-specimens")
     current.upsert_batches(spark, specimens(spark, root), read_table(spark, root, "batches"), folder)
     rows, _ = current.current_table(spark, folder)
     return rows
@@ -667,20 +735,19 @@ def current_numeric_summary(spark: SparkSession, root: str) -> DataFrame:
     return prof.select("feature", "n", "mode", "median", "mean", "variance", "q25", "q50", "q75")
 
 
-def incremental_profile_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Running per-measure profile merged batch by batch from per-batch partial profiles."""
-    folder = work_dir(spark, "running-profile")
-    incremental.apply_batches(
-        spark, specimens(spark, root), read_table(spark, root, "batches"), MEASURE_COLUMNS, folder
-    )
+def incremental_profile_merge(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Running per-measure profile, kept in ``state``, merged from a partial profile of each new batch."""
+    folder = state or work_dir(spark, "running-profile")
+    incremental.apply_batches(spark, specimens(spark, root), MEASURE_COLUMNS, folder)
     return incremental.running_profile(spark, folder)
 
 
 # ------------------------------------------------------------ streams
 
 
-def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = work_dir(spark, name)
+def _stream_folders(spark: SparkSession, name: str, state: str | None) -> tuple[str, str]:
+    """Output and checkpoint folders; a stream goes on from those it finds in ``state``."""
+    base = state or work_dir(spark, name)
     return f"{base}/output", f"{base}/checkpoint"
 
 
@@ -689,33 +756,33 @@ def _specimen_stream(spark: SparkSession, root: str) -> DataFrame:
     return specimen_stream.file_stream(spark, f"{root}/specimens.parquet", schema)
 
 
-def streaming_numeric_moments(spark: SparkSession, root: str) -> DataFrame:
+def streaming_numeric_moments(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Running moments of every measure over the specimen stream, as published."""
-    out, ckpt = _stream_folders(spark, "stream-moments")
+    out, ckpt = _stream_folders(spark, "stream-moments", state)
     table = specimen_stream.EpochTable(spark, out)
     specimen_stream.numeric_moments(_specimen_stream(spark, root), MEASURE_COLUMNS, table, ckpt)
     return table.read()
 
 
-def streaming_value_counts(spark: SparkSession, root: str) -> DataFrame:
+def streaming_value_counts(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Running row counts per diagnosis value over the specimen stream."""
-    out, ckpt = _stream_folders(spark, "stream-value-counts")
+    out, ckpt = _stream_folders(spark, "stream-value-counts", state)
     table = specimen_stream.EpochTable(spark, out)
     specimen_stream.value_counts(_specimen_stream(spark, root), "diagnosis", table, ckpt)
     return table.read()
 
 
-def streaming_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+def streaming_quantiles_approx(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Running approximate quartiles of every measure over the specimen stream."""
-    out, ckpt = _stream_folders(spark, "stream-quantiles")
+    out, ckpt = _stream_folders(spark, "stream-quantiles", state)
     table = specimen_stream.EpochTable(spark, out)
     specimen_stream.quantiles_approx(_specimen_stream(spark, root), MEASURE_COLUMNS, table, ckpt)
     return table.read()
 
 
-def streaming_daily_feature_means(spark: SparkSession, root: str) -> DataFrame:
+def streaming_daily_feature_means(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Daily per-measure counts and means by scan date, dropping rows over 30 days late."""
-    out, ckpt = _stream_folders(spark, "stream-daily-means")
+    out, ckpt = _stream_folders(spark, "stream-daily-means", state)
     table = specimen_stream.EpochTable(spark, out)
     specimen_stream.daily_feature_means(
         _specimen_stream(spark, root), read_table(spark, root, "batches"), MEASURE_COLUMNS, table, ckpt
@@ -723,9 +790,9 @@ def streaming_daily_feature_means(spark: SparkSession, root: str) -> DataFrame:
     return specimen_stream.daily_means(table)
 
 
-def streaming_current_specimens(spark: SparkSession, root: str) -> DataFrame:
+def streaming_current_specimens(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """The current table of specimen versions kept up to date from the stream."""
-    out, ckpt = _stream_folders(spark, "stream-current")
+    out, ckpt = _stream_folders(spark, "stream-current", state)
     table = specimen_stream.EpochTable(spark, f"{out}/top")
     conflicts = specimen_stream.EpochTable(spark, f"{out}/conflicts")
     specimen_stream.current_specimens(

@@ -97,3 +97,40 @@ def test_audit_adds_up(spark, sf001):
     assert (audit.n_lines == audit.n_skipped + audit.n_valid + audit.n_rejected).all()
     lines = pd.read_parquet(f"{sf001}/case_lines.parquet")
     assert audit.n_lines.sum() == len(lines)
+
+
+def test_jobs_write_every_table(spark, odd, monkeypatch, tmp_path):
+    """Records and quarantine hold every line that is not skipped; both jobs leave their summaries beside them."""
+    from profspark import reports
+
+    monkeypatch.setattr(reports, "work_dir", lambda spark, name: str(tmp_path / name))
+    summary = reports.descriptive_statistics_job(spark, odd).toPandas()
+    base = tmp_path / "delivered"
+    lines = pd.read_parquet(f"{odd}/case_lines.parquet")
+    kept = {i for i, line in zip(lines.line_id, lines.line) if parse(line)[0] != "skipped"}
+    records = pd.read_parquet(base / "records")
+    assert kept == set(records.line_id) | set(pd.read_parquet(base / "quarantine").line_id)
+    assert list(summary.feature) == ["id", *MEASURE_COLUMNS]
+    for c in ("radius_mean", "area_worst"):
+        row = summary.set_index("feature").loc[c]
+        assert row["mean"] == pytest.approx(records[c].mean()) and row["median"] == pytest.approx(records[c].median())
+        assert row["mode"] == records[c].mode().min() and row["variance"] == pytest.approx(records[c].var())
+    text = [p.read_text().splitlines() for p in (base / "numeric_summary").glob("*.csv")]
+    assert len(text) == 1 and len(text[0]) == 32 and text[0][1].startswith("id,")
+    assert list((base / "categorical_summary").glob("*.csv"))
+
+    monkeypatch.setattr(reports, "work_dir", lambda spark, name: str(tmp_path / f"second-{name}"))
+    report = reports.distribution_analysis_job(spark, odd).toPandas()
+    assert list(report.feature) == MEASURE_COLUMNS and list(report.n) == [records[c].count() for c in MEASURE_COLUMNS]
+    assert len(pd.read_parquet(tmp_path / "second-delivered" / "histograms")) == 30 * (report.n > 0).sum()
+    text = [p.read_text().splitlines() for p in (tmp_path / "second-delivered" / "distribution_summary").glob("*.csv")]
+    assert len(text) == 1 and [line.split(",")[0] for line in text[0]] == ["Feature", *MEASURE_COLUMNS]
+
+
+def test_columns_are_renamed_by_position(spark, odd):
+    from profspark import reports
+
+    got, before = reports.name_columns(spark, odd).toPandas(), pd.read_parquet(f"{odd}/specimens.parquet")
+    names = [f"{c.rsplit('_', 1)[1]}_{c.rsplit('_', 1)[0]}" for c in MEASURE_COLUMNS]
+    assert list(got.columns) == ["ID", "diagnosis", *names, "batch_id", "scanned_at"]
+    assert got["mean_radius"].equals(before["radius_mean"]) and got["worst_area"].equals(before["area_worst"])

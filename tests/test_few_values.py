@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from profspark import reports
-from profspark.operators.shapiro import shapiro_wilk
+from profspark.operators.shapiro import shapiro_wilk, shapiro_wilk_all
 from profspark.sources.tables import read_table
 
 
@@ -25,6 +25,26 @@ def test_published_example(spark):
     assert got.w == pytest.approx(0.7888, abs=5e-5) and got.p_value == pytest.approx(0.0067, abs=5e-5)
 
 
+def test_all_values_agree_with_ranking_each_group(spark, monkeypatch):
+    """Ranks found in bands and stretches give what one window over the whole group gives."""
+    import numpy as np
+
+    from profspark.operators import shapiro
+
+    monkeypatch.setattr(shapiro, "STRETCH", 7)
+    rng = np.random.default_rng(3)
+    rows = [(k, float(v)) for k, n in ((None, 300), ("a", 1), ("b", 3), ("c", 4), ("d", 5), ("e", 6), ("f", 12), ("g", 4000)) for v in np.round(rng.gamma(3, 2, n), 1)]
+    rows += [("same", 2.0)] * 50
+    df = spark.createDataFrame(rows, "k string, value double")
+    got = {r.k: r for r in shapiro_wilk_all(df.groupBy("k", "value").count(), ["k"]).collect()}
+    expected = {r.k: r for r in shapiro_wilk(df, ["k"]).collect()}
+    assert got.keys() == expected.keys() and got["same"].w is None and got["a"].w is None
+    for k, e in expected.items():
+        assert got[k].n == e.n and (got[k].w is None) == (e.w is None) == (e.n < 3 or k == "same")
+        if e.w is not None:
+            assert got[k].w == pytest.approx(e.w, rel=1e-10) and got[k].p_value == pytest.approx(e.p_value, abs=1e-9)
+
+
 @pytest.fixture(scope="module")
 def sparse(spark, sf0001, tmp_path_factory):
     """Specimens with one measure that has no value and one that has a single value."""

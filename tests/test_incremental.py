@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
+from profspark import reports
 from profspark.operators.moments import wide_moments
 from profspark.plans import current, incremental
 from profspark.schema import MEASURE_COLUMNS
@@ -18,26 +19,28 @@ def test_upsert_steps_restart_and_rerun(spark, odd):
     batches = read_table(spark, odd, "batches")
     expected, expected_conflicts = current.current_versions(specimens, batches)
     folder = work_dir(spark, "test-upsert")
-    order = current.batch_order(specimens, batches)
-    # A run that stops after the first batches, then a full run and a repeated run.
-    first = specimens.where(F.col("batch_id").isin(order[:3]))
-    current.upsert_batches(spark, first, batches, folder, batches_per_step=2)
-    current.upsert_batches(spark, specimens, batches, folder, batches_per_step=4)
-    current.upsert_batches(spark, specimens, batches, folder, batches_per_step=4)
+    # The last batches first, then a run that stops before it commits, a full run and a repeated run.
+    last = specimens.where(F.col("batch_id") % 3 == 2)
+    current.upsert_batches(spark, last, batches, folder)
+    last.limit(5).write.parquet(f"{current.Ledger(spark, folder).next_path()}/top")
+    current.upsert_batches(spark, specimens, batches, folder)
+    version = current.Ledger(spark, folder).latest()
+    current.upsert_batches(spark, specimens, batches, folder)
+    assert current.Ledger(spark, folder).latest() == version and version.number == 2
     got, conflicts = current.current_table(spark, folder)
     cols = expected.columns
     assert_same_rows(got.select(*cols).toPandas(), expected.toPandas(), name="current")
     assert_same_rows(conflicts.toPandas(), expected_conflicts.toPandas(), name="conflicts")
     applied = current.Ledger(spark, folder).applied().count()
-    assert applied == len(order)
+    assert applied == specimens.select("batch_id").distinct().count()
 
 
 def test_running_profile_equals_full_profile(spark, odd):
     specimens = read_table(spark, odd, "specimens")
-    batches = read_table(spark, odd, "batches")
     folder = work_dir(spark, "test-profile")
-    incremental.apply_batches(spark, specimens, batches, MEASURE_COLUMNS, folder, batches_per_step=3)
-    incremental.apply_batches(spark, specimens, batches, MEASURE_COLUMNS, folder, batches_per_step=3)
+    incremental.apply_batches(spark, specimens.where(F.col("batch_id") % 3 == 0), MEASURE_COLUMNS, folder)
+    incremental.apply_batches(spark, specimens, MEASURE_COLUMNS, folder)
+    incremental.apply_batches(spark, specimens, MEASURE_COLUMNS, folder)
     got = incremental.running_profile(spark, folder).toPandas()
     full = wide_moments(specimens, MEASURE_COLUMNS, fields=["n", "n_missing", "mean", "variance", "min", "max"])
     assert_same_rows(got, full.toPandas(), rel=1e-9, name="profile")
@@ -52,3 +55,12 @@ def test_merge_of_partials_is_exact(spark):
     values = pd.Series([v for _, v in rows])
     assert r.n == 8 and abs(r.mean - values.mean()) < 1e-12
     assert abs(r.variance - values.var(ddof=1)) < 1e-9
+
+
+def test_reports_go_on_from_their_state(spark, odd, tmp_path):
+    """A report that is given its folder again returns the same table and applies nothing twice."""
+    for report in (reports.current_specimens_upsert, reports.incremental_profile_merge):
+        state = str(tmp_path / report.__name__)
+        first = report(spark, odd, state).toPandas()
+        assert_same_rows(report(spark, odd, state).toPandas(), first, name=report.__name__)
+        assert current.Ledger(spark, state).latest().number == 1
