@@ -21,7 +21,8 @@ def split_stream(spark, odd):
     """The odd specimen rows as four files in batch arrival order: four micro-batches."""
     folder = work_dir(spark, "test-stream-input")
     df = read_table(spark, odd, "specimens")
-    order = current.batch_order(df, read_table(spark, odd, "batches"))
+    arrivals = current.with_arrival(df.select("batch_id").distinct(), read_table(spark, odd, "batches"))
+    order = [r.batch_id for r in arrivals.orderBy(F.col("received_at").asc_nulls_last(), "batch_id").collect()]
     size = -(-len(order) // 4)
     for k in range(4):
         chunk = order[k * size : (k + 1) * size]
