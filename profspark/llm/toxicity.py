@@ -6,7 +6,8 @@ and a linear softmax turns it into a probability.  Vectors and softmax are
 trained together, in numpy, on a bounded sample of labelled documents.
 
 A document scores as its most toxic passage does: one insult in a long text
-would vanish in the average over all words.  Labels mark whole documents, so
+would vanish in the average over all words.  A word that a passage repeats counts
+once, so a stuttering text gains nothing from it.  Labels mark whole documents, so
 training alternates between finding each document's worst passage under the
 current model and fitting the model to these passages.
 """
@@ -26,16 +27,23 @@ from profspark.llm.common import is_training_row, parts, texts
 
 ROWS = 1 << 16  # n-gram vectors; n-grams share them by hash
 WIDTH = 4
-DECAY = 1e-5  # pull of the vectors towards zero
+DECAY = 1e-4  # pull of the vectors towards zero
 PASSAGE = 12  # words
+STUTTER = 12  # words within which a repeated word counts once
+NGRAMS = (3, 5, 7)  # bytes
 REMEMBERED = 400_000
 EDGES = b".,;:!?\"'()[]{}%$&*#|"
 
 
+def _plain(word: bytes) -> bytes:
+    """The part of a word that counts."""
+    return word.lower().strip(EDGES)[:40]
+
+
 def _ngrams(word: bytes) -> list[int]:
-    """Rows of the vectors of a word's n-grams of 3 to 5 bytes; the word's ends count as characters."""
-    text = b"<" + word.lower().strip(EDGES)[:40] + b">"
-    return [zlib.crc32(text[i : i + n]) % ROWS for n in (3, 4, 5) for i in range(len(text) - n + 1)] or [zlib.crc32(text) % ROWS]
+    """Rows of the vectors of a word's n-grams; the word's ends count as characters."""
+    text = b"<" + _plain(word) + b">"
+    return [zlib.crc32(text[i : i + n]) % ROWS for n in NGRAMS for i in range(len(text) - n + 1)] or [zlib.crc32(text) % ROWS]
 
 
 @dataclass
@@ -50,6 +58,15 @@ class ToxicityModel:
         return float(self.weights[rows].sum()) / len(rows)
 
 
+def _first_time(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Whether each word, given by any number that stands for it, is new among the last few of its text."""
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    new = np.ones(len(words), bool)
+    for back in range(1, min(STUTTER, len(words))):
+        new[back:] &= (words[back:] != words[:-back]) | (text[back:] != text[:-back])
+    return new
+
+
 def _passage_means(values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Means of all passages in texts that start at ``first``; shorter texts are one passage.
 
@@ -80,6 +97,8 @@ def train_toxicity(sample: list[tuple[bytes, int]], rounds: int = 5, steps: int
     first = np.cumsum([0, *map(len, lists)])
     words = np.array([w for ws in lists for w in ws], np.int64)
     del lists
+    plain: dict[bytes, int] = {}
+    new = _first_time(np.array([plain.setdefault(_plain(w), len(plain)) for w in numbers], np.int64)[words], first)
     grams = [np.array(_ngrams(w), np.int32) for w in numbers]
     size = np.array([len(g) for g in grams])
     start = np.cumsum(np.append(0, size))[:-1]
@@ -91,12 +110,12 @@ def train_toxicity(sample: list[tuple[bytes, int]], rounds: int = 5, steps: int
     passages: list[tuple[np.ndarray, ...]] = []
     step = 0
     for _ in range(rounds):
-        _, begin = _passage_means(word_odds[words], first)
+        _, begin = _passage_means(word_odds[words] * new, first)
         end = np.minimum(begin + PASSAGE, first[1:])
         passages = [tuple(x[p[2] == 0] for x in p) for p in passages] + [(begin, end - begin, labels)]
         begin, span, wanted = (np.concatenate(x) for x in zip(*passages))
-        passage = np.repeat(np.arange(len(span)), span)
-        used = words[np.arange(span.sum()) - np.repeat(np.cumsum(span) - span, span) + np.repeat(begin, span)]
+        at = np.arange(span.sum()) - np.repeat(np.cumsum(span) - span, span) + np.repeat(begin, span)
+        passage, used = np.repeat(np.arange(len(span)), span)[new[at]], words[at[new[at]]]
         distinct, used = np.unique(used, return_inverse=True)
         n = size[distinct]
         rows = grams[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(start[distinct], n)]
@@ -146,10 +165,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 6000, characters: int = 200_000) -> ToxicityModel:
     """Train on at most ``rows`` labelled documents; the held-out fifth of the ids is never used.
 
-    ``characters`` bounds what training reads of each document, so that the sample fits
-    in memory; scoring always reads whole texts.
+    Documents longer than ``characters`` are left out of the sample, so that it fits
+    in memory; scoring reads every text as a whole.
     """
-    sample = labelled_sample(docs, labels, "toxic", rows).select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, characters).alias("text"), "label")
+    sample = labelled_sample(docs, labels, "toxic", rows).select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "label").where(F.length("text") <= characters)
     found = sorted((r["doc_id"], r["text"].encode(), r["label"]) for r in sample.toLocalIterator())
     return train_toxicity([(t, y) for _, t, y in found])
 
@@ -172,7 +191,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             lists = [t.split() for t in texts(part.column("text"))]
             first = np.cumsum([0, *map(len, lists)])
             values = np.fromiter((odds[w] for ws in lists for w in ws), float, first[-1])
-            best, _ = _passage_means(values, first)
+            best, _ = _passage_means(values * _first_time(values, first), first)
             score = 1 / (1 + np.exp(-np.clip(best + model.offset, -50, 50)))
             yield pa.RecordBatch.from_arrays([part.column("row"), part.column("text"), pa.array(score)], ["row", "text", "score"])
 

@@ -52,6 +52,18 @@ def test_toxicity(tables):
     assert kept.columns == docs.columns and kept.where("score = 1.0").count() >= 3
 
 
+def test_a_repeated_word_counts_once(spark, tables):
+    """A doubtful word gains nothing from being repeated at once, and rows in the same task do not matter."""
+    docs, labels = tables
+    model = toxicity.fit_toxicity(docs, labels)
+    rest = " ".join(["table", "lamp", "stone", "river", "market", "silent", "morning", "orbit", "fabric", "seldom", "under"])
+    texts = [(1, f"{rest} zorglix"), (2, f"{rest} zorglix, Zorglix zorglix! zorglix"), (3, "zorglix")]
+    made = spark.createDataFrame(texts, "doc_id long, text string")
+    alone, together = ({r.doc_id: r.score for r in toxicity.score_toxicity(made.repartition(n), model).collect()} for n in (3, 1))
+    assert alone == pytest.approx(together)
+    assert alone[1] <= alone[2] < 0.5 < alone[3]
+
+
 def test_no_labels_and_no_documents(spark, tables):
     docs, labels = tables
     none, no_labels = docs.limit(0), labels.limit(0)
