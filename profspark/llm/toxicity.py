@@ -60,7 +60,7 @@ class ToxicityModel:
 
 def _first_time(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Whether each word, given by any number that stands for it, is new among the last few of its text."""
-    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    text = np.repeat(np.arange(len(first) - 1, dtype=np.int32), np.diff(first))
     new = np.ones(len(words), bool)
     for back in range(1, min(STUTTER, len(words))):
         new[back:] &= (words[back:] != words[:-back]) | (text[back:] != text[:-back])
@@ -95,14 +95,14 @@ def train_toxicity(sample: list[tuple[bytes, int]], rounds: int = 5, steps: int
     numbers: dict[bytes, int] = {}
     lists = [[numbers.setdefault(w, len(numbers)) for w in t.split()] for t, _ in sample]
     first = np.cumsum([0, *map(len, lists)])
-    words = np.array([w for ws in lists for w in ws], np.int64)
+    words = np.fromiter((w for ws in lists for w in ws), np.int32, first[-1])
     del lists
     plain: dict[bytes, int] = {}
-    new = _first_time(np.array([plain.setdefault(_plain(w), len(plain)) for w in numbers], np.int64)[words], first)
-    grams = [np.array(_ngrams(w), np.int32) for w in numbers]
-    size = np.array([len(g) for g in grams])
+    new = _first_time(np.array([plain.setdefault(_plain(w), len(plain)) for w in numbers], np.int32)[words], first)
+    del plain
+    size = np.fromiter((len(_ngrams(w)) for w in numbers), np.int64, len(numbers))
     start = np.cumsum(np.append(0, size))[:-1]
-    grams = np.concatenate(grams)
+    grams = np.fromiter((g for w in numbers for g in _ngrams(w)), np.int32, size.sum())
     word_odds = _first_guess(words, first, labels, grams, size)
     rng = np.random.default_rng(seed)
     vectors, out, bias = rng.normal(0, 0.01, (ROWS, WIDTH)), rng.normal(0, 0.5, (WIDTH, 2)), np.zeros(2)
@@ -119,12 +119,12 @@ def train_toxicity(sample: list[tuple[bytes, int]], rounds: int = 5, steps: int
         distinct, used = np.unique(used, return_inverse=True)
         n = size[distinct]
         rows = grams[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(start[distinct], n)]
-        of_word = np.repeat(np.arange(len(distinct)), n)
+        begins, of_word = np.cumsum(n) - n, np.repeat(np.arange(len(distinct), dtype=np.int32), n)
         weight = np.where(wanted > 0, 0.5 / wanted.sum(), 0.5 / (1 - wanted).sum())
         span = np.maximum(span, 1)
         for _ in range(steps):
             step += 1
-            word_vectors = np.add.reduceat(vectors[rows], np.cumsum(n) - n) / n[:, None]
+            word_vectors = np.stack([np.add.reduceat(vectors[rows, k], begins) for k in range(WIDTH)], 1) / n[:, None]
             mean = np.stack([np.bincount(passage, word_vectors[used, k], len(span)) for k in range(WIDTH)], 1) / span[:, None]
             logits = mean @ out + bias
             chance = 1 / (1 + np.exp(np.clip(logits[:, 0] - logits[:, 1], -50, 50)))
@@ -137,6 +137,7 @@ def train_toxicity(sample: list[tuple[bytes, int]], rounds: int = 5, steps: int
                 m += 0.1 * (g - m)
                 v += 0.01 * (g * g - v)
                 p -= 0.1 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
+        del rows, of_word, used, passage, at
         word_odds = np.add.reduceat((vectors @ (out[:, 1] - out[:, 0]))[grams], start) / size
     return ToxicityModel(vectors @ (out[:, 1] - out[:, 0]), float(bias[1] - bias[0]))
 
