@@ -1,21 +1,16 @@
-"""Standard normal quantile and upper tail as Spark Column arithmetic.
+"""Standard normal quantile and upper tail as Spark SQL arithmetic.
 
 Spark SQL has neither ``erf`` nor an inverse normal CDF, so both are written
 out here as SQL expressions and stay inside whole-stage code generation.
 
-* ``normal_quantile`` is Wichura's algorithm AS 241 (PPND16, Applied
+* ``normal_quantile_sql`` is Wichura's algorithm AS 241 (PPND16, Applied
   Statistics 37, 1988), accurate to about 1e-16.
-* ``normal_upper_tail`` is Hill's algorithm AS 66 (Applied Statistics 22,
+* ``normal_upper_tail_sql`` is Hill's algorithm AS 66 (Applied Statistics 22,
   1973), the tail used by Royston's Shapiro-Wilk routine.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from profspark.functions.sqltext import dbl, poly
 
 # AS 241 coefficients, central region |p - 0.5| <= 0.425 (numerator a0..a7).
@@ -70,11 +65,6 @@ def normal_quantile_sql(p: str) -> str:
     )
 
 
-def normal_quantile(p: str) -> Column:
-    """The z with Phi(z) = p, for 0 < p < 1 (NULL outside); ``p`` is a column name or SQL."""
-    return F.expr(normal_quantile_sql(p))
-
-
 # AS 66 constants: split point, rational coefficients of the two regions.
 UTZERO, CON = 18.66, 1.28
 P_ = 0.398942280444
@@ -103,29 +93,3 @@ def normal_upper_tail_sql(z: str) -> str:
     )
     q = f"(CASE WHEN {az} <= {dbl(CON)} THEN {near} WHEN {az} > {dbl(UTZERO)} THEN 0.0D ELSE {far} END)"
     return f"(CASE WHEN ({z}) IS NULL THEN CAST(NULL AS DOUBLE) WHEN ({z}) >= 0.0D THEN {q} ELSE 1.0D - {q} END)"
-
-
-def normal_upper_tail(z: str) -> Column:
-    """Q(z) = 1 - Phi(z), the upper tail of the standard normal distribution."""
-    return F.expr(normal_upper_tail_sql(z))
-
-
-def scalar_normal_quantile(p: float) -> float:
-    """Plain-Python twin of ``normal_quantile`` for building small literal tables."""
-    q = p - 0.5
-    if abs(q) <= 0.425:
-        r = 0.180625 - q * q
-        return q * _hp(A, r) / _hp(B, r)
-    r = math.sqrt(-math.log(min(p, 1.0 - p)))
-    if r <= 5.0:
-        v = _hp(C, r - 1.6) / _hp(D, r - 1.6)
-    else:
-        v = _hp(E, r - 5.0) / _hp(FF, r - 5.0)
-    return -v if q < 0 else v
-
-
-def _hp(coeffs: list[float], x: float) -> float:
-    acc = coeffs[-1]
-    for c in reversed(coeffs[:-1]):
-        acc = acc * x + c
-    return acc

@@ -23,19 +23,6 @@ STATISTICS = ["mean", "se", "worst"]
 # The 30 measure columns in record order (positions 3 to 32 of a record).
 MEASURE_COLUMNS = [f"{m}_{s}" for s in STATISTICS for m in MEASURES]
 
-# The same columns in the alternate naming scheme (statistic first).
-ALT_MEASURE_COLUMNS = [f"{s}_{m}" for s in STATISTICS for m in MEASURES]
-
-# One record: id, label, then the measures; positions are 1-based.
-RECORD_COLUMNS = ["id", "diagnosis"] + MEASURE_COLUMNS
-RECORD_POSITIONS = {name: i + 1 for i, name in enumerate(RECORD_COLUMNS)}
-
-# Schema of a delivered record after parsing.
-RECORD_SCHEMA = T.StructType(
-    [T.StructField("id", T.LongType()), T.StructField("diagnosis", T.StringType())]
-    + [T.StructField(c, T.DoubleType()) for c in MEASURE_COLUMNS]
-)
-
 # The two accepted class labels.
 BENIGN, MALIGNANT = "B", "M"
 
