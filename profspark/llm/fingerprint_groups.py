@@ -24,6 +24,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from profspark.llm.common import parts, texts
 from profspark.llm.components import connected_components
@@ -50,14 +51,17 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id, fingerprint``: the 64 bits as a signed long, for each row of ``docs``."""
+    """All columns of ``docs`` with ``fingerprint``, the 64 bits as a signed long, in place of ``text``."""
+    others = docs.drop("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts(batches, "text"):
             found = np.array([fingerprint(t, shingle_words) for t in texts(part.column("text"))], np.uint64)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            columns = [part.column(c) for c in names]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(found.view(np.int64))], [*names, "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    names = others.columns
+    return docs.mapInArrow(run, StructType([*others.schema, StructField("fingerprint", LongType())]))
 
 
 def _masks(max_bits: int) -> list[int]:
@@ -109,33 +113,52 @@ def _close_pairs(table: np.ndarray, key: np.ndarray, prints: np.ndarray, max_bit
     return (np.concatenate(left), np.concatenate(right)) if left else (none, none)
 
 
-def _links(reps: DataFrame, max_bits: int) -> DataFrame:
-    """Links ``a, b`` between representatives whose fingerprints differ in at most ``max_bits`` bits."""
+def _links(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """Links ``a, b`` between fingerprints that differ in at most ``max_bits`` bits."""
     tables = F.array(*(F.struct(F.lit(i).alias("table"), F.col("fingerprint").bitwiseAND(F.lit(m - (1 << 64) if m >> 63 else m)).alias("key")) for i, m in enumerate(_masks(max_bits))))
-    rows = reps.select("rep", "fingerprint", F.inline(tables))
+    rows = distinct.select("fingerprint", F.inline(tables))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-            rep, prints, table, key = held
+            prints, table, key = held
             a, b = _close_pairs(table, key, prints.view(np.uint64), max_bits)
             if len(a):
-                yield pa.RecordBatch.from_arrays([pa.array(rep[a]), pa.array(rep[b])], ["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(prints[a]), pa.array(prints[b])], ["a", "b"])
 
-        held = [np.zeros(0, np.int64)] * 4
+        held = [np.zeros(0, np.int64)] * 3
         for batch in batches:
             held = [np.append(old, new.to_numpy(zero_copy_only=False).astype(np.int64)) for old, new in zip(held, batch.columns)]
             if not len(held[0]):
                 continue
-            whole = np.flatnonzero((held[2] != held[2][-1]) | (held[3] != held[3][-1]))  # the last bucket may go on
+            whole = np.flatnonzero((held[1] != held[1][-1]) | (held[2] != held[2][-1]))  # the last bucket may go on
             if len(whole):
                 yield from found([x[: whole[-1] + 1] for x in held])
                 held = [x[whole[-1] + 1 :] for x in held]
         yield from found(held)
 
-    partitions = int(reps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(partitions, "table", "key").sortWithinPartitions("table", "key").mapInArrow(search, "a long, b long")
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, fingerprint`` of each row, and ``fingerprint, component_id, first`` of each fingerprint.
+
+    ``first`` is the fingerprint of the group's row with the smallest ``doc_id``.
+    Fingerprints are linked, not ids, so rows without an id or with a repeated
+    one are told apart by their texts.
+    """
+    spark = docs.sparkSession
+    prints = saved(spark, fingerprints(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), shingle_words), "fingerprints")
+    distinct = saved(spark, prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "distinct-fingerprints")
+    linked = saved(spark, connected_components(_links(distinct, max_bits)), "components")
+    members = distinct.join(linked, F.col("fingerprint") == F.col("node"), "left")
+    members = saved(spark, members.select("fingerprint", "doc_id", F.coalesce("component", "fingerprint").alias("component")), "members")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "fingerprint")).alias("least")
+    firsts = saved(spark, members.groupBy("component").agg(least), "first-members")
+    groups = members.select("fingerprint", "component").join(firsts, "component")
+    return prints, saved(spark, groups.select("fingerprint", F.col("least.doc_id").alias("component_id"), F.col("least.fingerprint").alias("first")), "fingerprint-groups")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """Group documents whose fingerprints differ in at most ``max_bits`` bits, directly or through others.
 
@@ -146,21 +169,27 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     ``doc_id`` gets its group's component, which is null if no row of the
     group has an id.
     """
-    spark = docs.sparkSession
-    prints = saved(spark, fingerprints(docs, shingle_words), "fingerprints")
-    reps = saved(spark, prints.groupBy("fingerprint").agg(F.min("doc_id").alias("rep")), "distinct-fingerprints")
-    linked = connected_components(_links(reps.where("rep is not null"), max_bits))
-    groups = reps.join(saved(spark, linked, "components"), F.col("rep") == F.col("node"), "left")
-    groups = saved(spark, groups.select("fingerprint", F.coalesce("component", "rep").alias("component_id")), "fingerprint-groups")
+    prints, groups = _grouped(docs, shingle_words, max_bits)
     return prints.join(groups, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """Keep of each group the document with the smallest ``doc_id``, with all its columns.
+    """Keep exactly one row of each group, one with the smallest ``doc_id``, with all its columns.
 
-    Rows that share a ``doc_id`` count as one document and stay or go together;
-    rows without one stay.
+    Most rows stay or go by their ``doc_id`` alone.  Where it is missing or
+    repeated, the text's fingerprint tells which rows belong to the group, and
+    one of those that share both stays.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    gone = saved(docs.sparkSession, groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(gone, "doc_id", "left_anti")
+    spark = docs.sparkSession
+    prints, groups = _grouped(docs, shingle_words, max_bits)
+    stays = (F.col("doc_id") == F.col("component_id")) & (F.col("fingerprint") == F.col("first"))
+    ids = prints.where("doc_id is not null").join(groups, "fingerprint").groupBy("doc_id").agg(F.count("*").alias("copies"), F.max(stays).alias("stays"))
+    others = saved(spark, ids.where("copies > 1 or not stays").select("doc_id", "stays"), "near-duplicates")
+    unique = docs.where("doc_id is not null").join(others, "doc_id", "left_anti")
+
+    unclear = docs.where("doc_id is null").unionByName(docs.join(others.where("stays"), "doc_id", "left_semi"))
+    unclear = fingerprints(unclear.select(F.struct("*").alias("row"), F.xxhash64("text").alias("order"), "text"), shingle_words)
+    single = unclear.groupBy(F.col("row.doc_id").cast("long").alias("doc_id"), "fingerprint").agg(F.min_by("row", "order").alias("row"))
+    kept = groups.where("fingerprint = first").select(F.col("component_id").alias("doc_id"), "fingerprint")
+    same = single["doc_id"].eqNullSafe(kept["doc_id"]) & (single["fingerprint"] == kept["fingerprint"])
+    return unique.unionByName(single.join(kept, same, "left_semi").select("row.*"))

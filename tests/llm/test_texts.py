@@ -94,10 +94,21 @@ def test_groups_equal_brute_force(docs, rows, none):
     got = {tuple(r) for r in near_duplicate_groups(docs).collect()}
     assert got == {(i, f"{p:016x}", group[i]) for i, p in prints.items()}
     kept = drop_near_duplicates(docs)
-    assert {r.doc_id for r in kept.collect()} == set(group.values()) and kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values())) and kept.columns == docs.columns
     assert near_duplicate_groups(none).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Made-up texts in rows that were loaded twice, have no id, or share an id with another text."""
+    rng = random.Random(8)
+    a, b, c, d, e = (" ".join(rng.choices(["w%d" % i for i in range(400)], k=80)) for _ in range(5))
+    rows = [(1, a), (1, a), (2, a), (None, b), (None, b), (None, c), (3, c), (4, d), (4, e), (5, e), (5, e), (None, None), (None, "")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert Counter((r.doc_id, r.text or "") for r in kept.collect()) == Counter([(1, a), (None, b), (3, c), (4, d), (4, e), (None, "")])
+    left = remove_repeated_passages(kept)
+    assert sorted(r.text or "" for r in left.collect()) == sorted([a, b, c, d, e, ""])
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(500, 100 + i) for i in range(50)] + [(7, 7), (None, 3), (900, 901), (901, 900)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
