@@ -31,13 +31,33 @@ DECAY = 1e-4  # pull of the vectors towards zero
 PASSAGE = 12  # words
 STUTTER = 12  # words within which a repeated word counts once
 NGRAMS = (3, 5, 7)  # bytes
+LONGEST = 40  # bytes of a word that are scored as one
 REMEMBERED = 400_000
 EDGES = b".,;:!?\"'()[]{}%$&*#|"
 
 
 def _plain(word: bytes) -> bytes:
     """The part of a word that counts."""
-    return word.lower().strip(EDGES)[:40]
+    return word.lower().strip(EDGES)
+
+
+def _words(text: bytes) -> list[bytes]:
+    """The words of a text, long ones as pieces that each count as a word.
+
+    Scripts without spaces make a word of a whole sentence.  Pieces overlap, so
+    that every n-gram is whole in one of them.
+    """
+    words = text.split()
+    if max(map(len, words), default=0) <= LONGEST:
+        return words
+    found, overlap = [], max(NGRAMS) - 1
+    for word in words:
+        if len(word) > LONGEST:
+            word = word.strip(EDGES)
+            found += [word[i : i + LONGEST] for i in range(0, max(1, len(word) - overlap), LONGEST - overlap)]
+        else:
+            found.append(word)
+    return found
 
 
 def _ngrams(word: bytes) -> list[int]:
@@ -93,7 +113,7 @@ def train_toxicity(sample: list[tuple[bytes, int]], rounds: int = 5, steps: int
     if len(set(labels.tolist())) < 2:
         return ToxicityModel(np.zeros(ROWS), -30.0)
     numbers: dict[bytes, int] = {}
-    lists = [[numbers.setdefault(w, len(numbers)) for w in t.split()] for t, _ in sample]
+    lists = [[numbers.setdefault(w, len(numbers)) for w in _words(t)] for t, _ in sample]
     first = np.cumsum([0, *map(len, lists)])
     words = np.fromiter((w for ws in lists for w in ws), np.int32, first[-1])
     del lists
@@ -189,7 +209,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         model = shared.value
         odds = _WordOdds(model)
         for part in parts(batches, "text"):
-            lists = [t.split() for t in texts(part.column("text"))]
+            lists = [_words(t) for t in texts(part.column("text"))]
             first = np.cumsum([0, *map(len, lists)])
             values = np.fromiter((odds[w] for ws in lists for w in ws), float, first[-1])
             best, _ = _passage_means(values * _first_time(values, first), first)
@@ -210,8 +230,7 @@ class _WordOdds(dict):
         value = self.model.word(word)
         if len(self) >= REMEMBERED:
             self.clear()
-        if len(word) <= 60:
-            self[word] = value
+        self[word] = value
         return value
 
 

@@ -64,6 +64,16 @@ def test_a_repeated_word_counts_once(spark, tables):
     assert alone[1] <= alone[2] < 0.5 < alone[3]
 
 
+def test_long_words_count_to_their_end(spark, tables):
+    """Made-up text without spaces: the mock insults score wherever they stand, also across a cut."""
+    docs, labels = tables
+    model = toxicity.fit_toxicity(docs, labels)
+    harmless = "table_lamp_stone_river_market_silent_morning_orbit_fabric_seldom_under_"
+    texts = [(-1, harmless * 2)] + [(i, harmless[:i] + "zorglix_zorgleth_zorgla_zorglor_" * 12) for i in range(40, 71)]
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(spark.createDataFrame(texts, "doc_id long, text string"), model).collect()}
+    assert scores.pop(-1) < 0.5 < min(scores.values())
+
+
 def test_no_labels_and_no_documents(spark, tables):
     docs, labels = tables
     none, no_labels = docs.limit(0), labels.limit(0)
