@@ -15,7 +15,7 @@ current model and fitting the model to these passages.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +29,6 @@ ROWS = 1 << 16  # n-gram vectors; n-grams share them by hash
 WIDTH = 4
 DECAY = 1e-4  # pull of the vectors towards zero
 PASSAGE = 12  # words
-STUTTER = 12  # words within which a repeated word counts once
 NGRAMS = (3, 5, 7)  # bytes
 LONGEST = 40  # bytes of a word that are scored as one
 REMEMBERED = 400_000
@@ -78,26 +77,37 @@ class ToxicityModel:
         return float(self.weights[rows].sum()) / len(rows)
 
 
-def _first_time(words: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Whether each word, given by any number that stands for it, is new among the last few of its text."""
+def _since_last(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """How many words ago each word, given by any number that stands for it, last stood in its text.
+
+    0 if that is further back than a passage reaches.
+    """
     text = np.repeat(np.arange(len(first) - 1, dtype=np.int32), np.diff(first))
-    new = np.ones(len(words), bool)
-    for back in range(1, min(STUTTER, len(words))):
-        new[back:] &= (words[back:] != words[:-back]) | (text[back:] != text[:-back])
-    return new
+    since = np.zeros(len(words), np.int8)
+    for back in range(min(PASSAGE, len(words)) - 1, 0, -1):
+        since[back:][(words[back:] == words[:-back]) & (text[back:] == text[:-back])] = back
+    return since
 
 
-def _passage_means(values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _passage_means(values: np.ndarray, since: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Means of all passages in texts that start at ``first``; shorter texts are one passage.
 
-    Returns the best mean of each text (0 without words) and where it starts.
+    A word adds nothing to passages that also hold its last occurrence, ``since``
+    words before.  Returns the best mean of each text (0 without words) and where
+    it starts.
     """
     sums = np.append(0.0, np.cumsum(values))
+    # Passages that hold a word twice start between the first that reaches it and its last occurrence.
+    again = np.flatnonzero(since)
+    begin = first[np.searchsorted(first, again, "right") - 1]
+    twice = np.bincount(np.maximum(again - PASSAGE + 1, begin), values[again], len(sums))
+    twice -= np.bincount(again - since[again] + 1, values[again], len(sums))
+    np.cumsum(twice, out=twice)
     best, at = np.zeros(len(first) - 1), first[:-1].copy()
     for i, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
         if b > a:
             width = min(PASSAGE, b - a)
-            means = (sums[a + width : b + 1] - sums[a : b + 1 - width]) / width
+            means = (sums[a + width : b + 1] - sums[a : b + 1 - width] - twice[a : b + 1 - width]) / width
             top = int(means.argmax())
             best[i], at[i] = means[top], a + top
     return best, at
@@ -118,7 +128,7 @@ def train_toxicity(sample: list[tuple[bytes, int]], rounds: int = 5, steps: int
     words = np.fromiter((w for ws in lists for w in ws), np.int32, first[-1])
     del lists
     plain: dict[bytes, int] = {}
-    new = _first_time(np.array([plain.setdefault(_plain(w), len(plain)) for w in numbers], np.int32)[words], first)
+    since = _since_last(np.array([plain.setdefault(_plain(w), len(plain)) for w in numbers], np.int32)[words], first)
     del plain
     size = np.fromiter((len(_ngrams(w)) for w in numbers), np.int64, len(numbers))
     start = np.cumsum(np.append(0, size))[:-1]
@@ -130,12 +140,13 @@ def train_toxicity(sample: list[tuple[bytes, int]], rounds: int = 5, steps: int
     passages: list[tuple[np.ndarray, ...]] = []
     step = 0
     for _ in range(rounds):
-        _, begin = _passage_means(word_odds[words] * new, first)
+        _, begin = _passage_means(word_odds[words], since, first)
         end = np.minimum(begin + PASSAGE, first[1:])
         passages = [tuple(x[p[2] == 0] for x in p) for p in passages] + [(begin, end - begin, labels)]
         begin, span, wanted = (np.concatenate(x) for x in zip(*passages))
         at = np.arange(span.sum()) - np.repeat(np.cumsum(span) - span, span) + np.repeat(begin, span)
-        passage, used = np.repeat(np.arange(len(span)), span)[new[at]], words[at[new[at]]]
+        new = (since[at] == 0) | (at - since[at] < np.repeat(begin, span))
+        passage, used = np.repeat(np.arange(len(span)), span)[new], words[at[new]]
         distinct, used = np.unique(used, return_inverse=True)
         n = size[distinct]
         rows = grams[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(start[distinct], n)]
@@ -157,7 +168,7 @@ def train_toxicity(sample: list[tuple[bytes, int]], rounds: int = 5, steps: int
                 m += 0.1 * (g - m)
                 v += 0.01 * (g * g - v)
                 p -= 0.1 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
-        del rows, of_word, used, passage, at
+        del rows, of_word, used, passage, at, new
         word_odds = np.add.reduceat((vectors @ (out[:, 1] - out[:, 0]))[grams], start) / size
     return ToxicityModel(vectors @ (out[:, 1] - out[:, 0]), float(bias[1] - bias[0]))
 
@@ -194,6 +205,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 6000, character
     return train_toxicity([(t, y) for _, t, y in found])
 
 
+def worst_passages(found: list[bytes], odds: Mapping[bytes, float]) -> np.ndarray:
+    """The log-odds of each text's most toxic passage, from those of its words; 0 without words."""
+    lists = [_words(t) for t in found]
+    first = np.cumsum([0, *map(len, lists)])
+    values = np.fromiter((odds[w] for ws in lists for w in ws), float, first[-1])
+    return _passage_means(values, _since_last(values, first), first)[0]
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """All columns of ``docs`` with ``score``, the probability that the text is toxic.
 
@@ -209,10 +228,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         model = shared.value
         odds = _WordOdds(model)
         for part in parts(batches, "text"):
-            lists = [_words(t) for t in texts(part.column("text"))]
-            first = np.cumsum([0, *map(len, lists)])
-            values = np.fromiter((odds[w] for ws in lists for w in ws), float, first[-1])
-            best, _ = _passage_means(values * _first_time(values, first), first)
+            best = worst_passages(texts(part.column("text")), odds)
             score = 1 / (1 + np.exp(-np.clip(best + model.offset, -50, 50)))
             yield pa.RecordBatch.from_arrays([part.column("row"), part.column("text"), pa.array(score)], ["row", "text", "score"])
 

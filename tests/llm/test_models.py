@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from profspark.llm import quality_rules, toxicity
@@ -64,6 +65,20 @@ def test_a_repeated_word_counts_once(spark, tables):
     assert alone[1] <= alone[2] < 0.5 < alone[3]
 
 
+def test_words_repeat_only_within_a_passage():
+    """Each passage is worth the sum of its distinct words, whatever stands before it."""
+    rng = np.random.default_rng(6)
+    worth = rng.normal(size=9)
+    lists = [rng.integers(0, 9, n) for n in (0, 1, 5, 12, 13, 200, 0, 40)]
+    expected = []
+    for words in lists:
+        width = min(12, len(words))
+        sums = [worth[np.unique(words[i : i + width])].sum() / width for i in range(len(words) - width + 1)] if width else [0.0]
+        expected.append(max(sums))
+    odds = {b"w%d" % i: x for i, x in enumerate(worth)}
+    assert toxicity.worst_passages([b" ".join(b"w%d" % w for w in words) for words in lists], odds) == pytest.approx(expected)
+
+
 def test_long_words_count_to_their_end(spark, tables):
     """Made-up text without spaces: the mock insults score wherever they stand, also across a cut."""
     docs, labels = tables
