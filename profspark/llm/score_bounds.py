@@ -6,6 +6,9 @@ score.  The heaviest terms are essential: without them no vector could reach
 the ``k``-th best score known so far.  These are added up for all vectors; the
 other terms are only looked up for vectors that can still get among the best.
 The best of all blocks are merged at the end, so the result is exact.
+
+Doubles add whole numbers exactly up to 2**53.  Where a query could exceed that
+in a block, its scores there are computed as integers instead.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profspark.llm.vector_blocks import highest, packed, ranked, unpacked, usable_vectors
@@ -60,6 +63,31 @@ class TermBlock:
         return at[top], total[top]
 
 
+def _floor(x: Column) -> Column:
+    """The whole double below; large doubles are whole, and may be too large for a long."""
+    return F.when(F.abs(x) < EXACT, F.floor(x).cast("double")).otherwise(x)
+
+
+def best_of_large(rows: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, list[int | None]]:
+    """Numbers and scores of the ``k`` best rows, ties to the first, where doubles are not exact.
+
+    A score below the range of a long is None and comes last; one above it is an error.
+    """
+    rows, query = rows[:, query != 0], query[query != 0]
+    with np.errstate(invalid="ignore", over="ignore"):
+        safe = np.abs(rows) @ np.abs(query) < 2.0**62  # no sum on the way leaves the range of a long
+        scores = rows.astype(np.int64) @ query.astype(np.int64)
+    low = np.zeros(len(rows), bool)
+    for i in np.flatnonzero(~safe):
+        score = sum(int(a) * int(b) for a, b in zip(rows[i].tolist(), query.tolist()) if a)
+        if score >= 1 << 63:
+            raise ValueError(f"a score of {score} does not fit a long")
+        low[i] = score < -(1 << 63)
+        scores[i] = 0 if low[i] else score
+    top = np.lexsort((~scores, low))[:k]
+    return top, [None if low[i] else int(scores[i]) for i in top]
+
+
 def highest_products(embeddings: DataFrame, every: int = 50, k: int = 5, steps: int = 256) -> DataFrame:
     """The highest inner products of vectors rounded down to whole ``steps``-ths, exactly.
 
@@ -69,10 +97,10 @@ def highest_products(embeddings: DataFrame, every: int = 50, k: int = 5, steps:
     ties to the smaller id; all candidates if there are fewer than ``k``.
     Vectors that are null or empty or hold null or non-finite components take no part, zero
     vectors do; vectors are only compared with others of their length.  A
-    score of 2**53 or more is an error.
+    result whose score does not fit a long is an error.
     """
     spark = embeddings.sparkSession
-    whole = usable_vectors(embeddings).select("vec_id", F.transform("vector", lambda x: F.floor(x * steps).cast("double")).alias("vector"))
+    whole = usable_vectors(embeddings).select("vec_id", F.transform("vector", lambda x: _floor(x * steps)).alias("vector"))
     vectors = saved(spark, whole, "whole-vectors")
     asked = saved(spark, packed(vectors.where(F.col("vec_id") % every == 0), lambda rows: [(0, np.arange(len(rows)))], 512), "query-blocks")
     numbered = asked.select(F.xxhash64("ids").alias("block"), "size", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
@@ -86,15 +114,19 @@ def highest_products(embeddings: DataFrame, every: int = 50, k: int = 5, steps:
         for batch in batches:
             for query_ids, queries, ids, vectors in zip(*(c.to_pylist() for c in batch.columns)):
                 (query_ids, queries), (ids, rows) = unpacked(query_ids, queries), unpacked(ids, vectors)
-                if np.abs(queries).max() * np.abs(rows).max() * rows.shape[1] >= EXACT:
-                    raise ValueError("components are too large for exact scores")
                 block, out = TermBlock(rows, k), []
+                largest = np.abs(rows).max()
                 for query_id, query in zip(query_ids.tolist(), queries):
-                    own = np.flatnonzero(ids == query_id)
-                    at, total = block.best(query, k + max(0, len(own) - 1), own[0] if len(own) else None)
-                    out += [(query_id, i, s) for i, s in zip(ids[at].tolist(), total.tolist()) if i != query_id]
+                    if np.abs(query).max() * largest * len(query) < EXACT:
+                        own = np.flatnonzero(ids == query_id)
+                        at, total = block.best(query, k + max(0, len(own) - 1), own[0] if len(own) else None)
+                        out += [(query_id, i, s) for i, s in zip(ids[at].tolist(), total.astype(np.int64).tolist()) if i != query_id]
+                    else:
+                        others = np.flatnonzero(ids != query_id)
+                        at, total = best_of_large(rows[others], query, k)
+                        out += [(query_id, i, s) for i, s in zip(ids[others[at]].tolist(), total)]
                 if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.float64()))], ["query_id", "vec_id", "score"])
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], ["query_id", "vec_id", "score"])
 
-    found = joined.mapInArrow(score, "query_id long, vec_id long, score double")
-    return ranked(found.withColumn("score", F.col("score").cast("long")), k)
+    best = ranked(joined.mapInArrow(score, "query_id long, vec_id long, score long"), k)
+    return best.withColumn("score", F.coalesce("score", F.raise_error(F.lit("a score does not fit a long")).cast("long")))

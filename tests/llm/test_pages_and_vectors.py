@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import itertools
+import math
 
 import numpy as np
 import pytest
@@ -82,6 +83,28 @@ def test_products_are_exact(vectors):
     assert sorted(map(tuple, highest_products(table).collect())) == sorted(_brute(whole, 50, 5))
 
 
+def test_large_products_are_exact(spark):
+    """Outliers and scores beyond 2**53 are exact; only a result that does not fit a long is an error."""
+    rng = np.random.default_rng(9)
+    rows = [(i, [float(x) for x in np.round(rng.normal(size=8), 2)]) for i in range(120)]
+    rows[0][1][3] = 50_000_000.0  # its product with itself does not fit, but is no candidate
+    rows[50][1][:2] = [2.0**70, 0.0]
+    rows = [(i, [0.0, *v[1:]] if i != 50 else v) for i, v in rows]  # 2**70 only meets zeros
+    rows += [(200, [0.0, 3e6, 1.0] + [0.0] * 5), (201, [0.0, 3e6, 2.0] + [0.0] * 5), (202, [0.0, -3e6] + [0.0] * 6)]
+    whole = [(i, [math.floor(256 * x) for x in v]) for i, v in rows]
+    expected = []
+    for q, query in whole:
+        if q % 50 == 0:
+            scores = sorted((-sum(a * b for a, b in zip(query, v)), i) for i, v in whole if i != q)
+            expected += [(q, rank, i, -s) for rank, (s, i) in enumerate(scores[:5], 1)]
+    table = lambda found: spark.createDataFrame(found, "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, highest_products(table(rows)).collect())) == sorted(expected)
+    assert max(r[3] for r in expected) > 2**53
+    for other in (1e9, -1e9):
+        with pytest.raises(Exception, match="does not fit a long"):
+            highest_products(table([(0, [1e9]), (1, [other])])).collect()
+
+
 def test_neighbours_reach_recall(vectors):
     rows, _, table = vectors
     got, exact = [tuple(r) for r in nearest_neighbours(table).collect()], _brute(rows, 20, 20)
