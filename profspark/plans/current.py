@@ -48,7 +48,8 @@ def upsert_batches(spark: SparkSession, specimens: DataFrame, batches: DataFrame
     latest = ledger.latest()
     if latest is not None and pending.isEmpty():
         return ledger
-    incoming = with_arrival(specimens.join(pending, "batch_id", "left_semi"), batches)
+    new = specimens.join(pending, "batch_id", "left_semi").select(specimens.columns)  # the join puts its key first
+    incoming = with_arrival(new, batches)
     if latest is not None:
         incoming = incoming.unionByName(spark.read.parquet(f"{latest.path}/top"))
     path = ledger.next_path()
