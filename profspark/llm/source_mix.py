@@ -21,6 +21,8 @@ from profspark.session import saved
 #: Seeded order is kept in this many slices, so documents of one length are never ranked in one task.
 SLICES = 1024
 MIX_COLUMNS = ["size", "source_size", "target", "taken"]
+#: Words that the last documents of a budget fill at most, which bounds the memory for their sums.
+MOST_RESERVED = 1 << 18
 
 
 def source_targets(sizes: dict[str | None, int], weights: tuple[float, ...] = (1, 2, 3), most: float = 3) -> dict[str | None, float]:
@@ -51,17 +53,30 @@ def fit_budget(counts: dict[int, int], budget: int, seed: int = 0) -> dict[int,
 
     ``counts`` has the documents by positive length.  The sum never exceeds the
     budget; it falls short only by what no choice of the last documents fills.
+    Texts too long for these are placed first, so memory does not depend on the
+    longest text.
     """
     total = sum(size * n for size, n in counts.items())
     if budget >= total:
         return dict(counts)
     taken = {size: n * budget // total for size, n in counts.items()}
     left = budget - sum(size * n for size, n in taken.items())
-    reserve = 8 * max(counts)  # words that the last documents fill; the more, the more sums they can make
-    for size in sorted(counts, reverse=True):  # one more of each length, the longest first
-        if counts[size] > taken[size] and left - size >= reserve:
+    # Words that the last documents fill; the more, the more sums they can make.
+    reserve = min(8 * max(counts), MOST_RESERVED)
+    for most in (1, max(counts.values())):  # one more of each length, the longest first, then as many as fit
+        for size in sorted(counts, reverse=True):
+            room = left if size > reserve else left - reserve
+            more = min(most, counts[size] - taken[size], max(0, room) // size)
+            taken[size] += more
+            left -= more * size
+    for size in sorted(s for s in counts if s > reserve and counts[s] > taken[s]):  # a long one in place of many others
+        if left > reserve and size <= left + sum(s * taken[s] for s in counts if s < size):
             taken[size] += 1
             left -= size
+            for other in sorted((s for s in counts if s < size), reverse=True):
+                back = min(taken[other], -(min(0, left) // other))
+                taken[other] -= back
+                left += back * other
     for size in sorted(counts):  # the short ones are given back if nearly all documents are taken
         back = min(taken[size], max(0, reserve - left) // size)
         taken[size] -= back
@@ -98,9 +113,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: i
     Empty texts take nothing.  Null is a source of its own.  One row per source
     is read by the master process; a mixture names its sources, so these are few.
     """
-    spark = docs.sparkSession
     docs = docs.drop(*MIX_COLUMNS)
-    order = F.xxhash64(F.col("doc_id"), F.lit(seed))
+    return _mixed(docs, weights, most, seed).select(*(F.col(f"row.`{c}`") for c in docs.columns), *MIX_COLUMNS)
+
+
+def _mixed(docs: DataFrame, weights: tuple[float, ...], most: int, seed: int) -> DataFrame:
+    """The rows of ``docs`` as ``row``, beside the columns of the mixture."""
+    spark = docs.sparkSession
+    order = F.xxhash64("doc_id", "text", F.lit(seed))  # rows without an id spread by their texts
     row = docs.select(
         F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
         F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("mix_source"),
@@ -128,12 +148,11 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: i
     quotas = saved(spark, quotas.select("mix_source", "size", "slice", "copies", (F.col("more") - F.col("before")).alias("quota"), "source_size", "target"), "mix-quotas")
     place = F.row_number().over(Window.partitionBy("mix_source", "size", "slice").orderBy("place", "row.doc_id"))
     chosen = row.join(quotas, ["mix_source", "size", "slice"]).withColumn("taken", F.col("size") * (F.col("copies") + (place <= F.col("quota")).cast("long")))
-    return chosen.select(*(F.col(f"row.`{c}`") for c in docs.columns), *MIX_COLUMNS)
+    return chosen.select("row", *MIX_COLUMNS)
 
 
 def mixture(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: int = 3, seed: int = 0) -> DataFrame:
     """The mixture itself: every document as often as it is taken, with the columns of ``docs``."""
-    mixed = mix_sources(docs, weights, most, seed)
     copies = (F.col("taken") / F.greatest(F.col("size"), F.lit(1))).cast("int")
-    repeated = mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(1), copies)))
-    return repeated.select(*(F.col(f"`{c}`") for c in docs.columns if c not in MIX_COLUMNS))
+    repeated = _mixed(docs, weights, most, seed).select("row", F.explode(F.array_repeat(F.lit(1), copies)))
+    return repeated.select("row.*")
