@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: A word is a run of anything but the six ASCII white-space characters.  Python's
@@ -30,6 +30,17 @@ def is_training_row(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 != 0
 
 
+def on_texts(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``step`` to ``doc_id, text`` and give back the columns of ``docs``, the text as ``step`` left it.
+
+    All other columns travel in one struct, so none can clash with a column that
+    ``step`` adds.
+    """
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("others")
+    done = step(docs.select("doc_id", "text", others))
+    return done.select(*(F.col("text") if c == "text" else F.col(f"others.`{c}`") for c in docs.columns))
+
+
 def parts(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices whose column holds about ``max_bytes``, one row at least.
 

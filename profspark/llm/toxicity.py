@@ -23,15 +23,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profspark.llm.common import is_training_row, parts, texts
+from profspark.llm.common import is_training_row, on_texts, parts, texts
 
 ROWS = 1 << 16  # n-gram vectors; n-grams share them by hash
 WIDTH = 4
 DECAY = 1e-4  # pull of the vectors towards zero
 PASSAGE = 12  # words
 NGRAMS = (3, 5, 7)  # bytes
-LONGEST = 40  # bytes of a word that are scored as one
-REMEMBERED = 400_000
+LONGEST = 40  # bytes of a word that are read at a time
+OVERLAP = max(NGRAMS) - 1
+REMEMBERED = 200_000
 EDGES = b".,;:!?\"'()[]{}%$&*#|"
 
 
@@ -41,22 +42,13 @@ def _plain(word: bytes) -> bytes:
 
 
 def _words(text: bytes) -> list[bytes]:
-    """The words of a text, long ones as pieces that each count as a word.
+    """The units of a text that are scored: its words, read in steps.
 
-    Scripts without spaces make a word of a whole sentence.  Pieces overlap, so
-    that every n-gram is whole in one of them.
+    Each step reads at most ``LONGEST`` bytes, so a passage covers a bounded
+    stretch of text in any script, also in those without spaces.  Steps overlap,
+    so that every n-gram is whole in one of them.
     """
-    words = text.split()
-    if max(map(len, words), default=0) <= LONGEST:
-        return words
-    found, overlap = [], max(NGRAMS) - 1
-    for word in words:
-        if len(word) > LONGEST:
-            word = word.strip(EDGES)
-            found += [word[i : i + LONGEST] for i in range(0, max(1, len(word) - overlap), LONGEST - overlap)]
-        else:
-            found.append(word)
-    return found
+    return [word[i : i + LONGEST] for word in text.split() for i in range(0, max(1, len(word) - OVERLAP), LONGEST - OVERLAP)]
 
 
 def _ngrams(word: bytes) -> list[int]:
@@ -252,6 +244,4 @@ class _WordOdds(dict):
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The documents that score below ``threshold``, with their own columns."""
-    scored = score_toxicity(docs.withColumnRenamed("score", "own_score") if "score" in docs.columns else docs, model)
-    kept = scored.where(F.col("score") < threshold).drop("score")
-    return kept.withColumnRenamed("own_score", "score") if "score" in docs.columns else kept
+    return on_texts(docs, lambda rows: score_toxicity(rows, model).where(F.col("score") < threshold))
