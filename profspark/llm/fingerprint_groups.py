@@ -192,4 +192,4 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     single = unclear.groupBy(F.col("row.doc_id").cast("long").alias("doc_id"), "fingerprint").agg(F.min_by("row", "order").alias("row"))
     kept = groups.where("fingerprint = first").select(F.col("component_id").alias("doc_id"), "fingerprint")
     same = single["doc_id"].eqNullSafe(kept["doc_id"]) & (single["fingerprint"] == kept["fingerprint"])
-    return unique.unionByName(single.join(kept, same, "left_semi").select("row.*"))
+    return unique.unionByName(single.join(kept, same, "left_semi").select("row.*")).select(docs.columns)

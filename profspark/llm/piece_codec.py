@@ -16,7 +16,6 @@ from __future__ import annotations
 import codecs
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -33,7 +32,7 @@ UNKNOWN = 1 << 24
 #: Marks in the prefix table: before the first character, and no piece yet.
 START, NONE = -1, -2
 #: Words and piece pairs that a task remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 LONGEST_REMEMBERED = 48
 
 
@@ -162,11 +161,6 @@ class _Remembered(dict):
         return value
 
 
-@lru_cache(maxsize=1)
-def _codec(model: bytes) -> PieceCodec:
-    return PieceCodec(model)
-
-
 def encode_decode(docs: DataFrame, model_path: str) -> DataFrame:
     """Encode each text with an end id, and decode the ids again.
 
@@ -178,7 +172,7 @@ def encode_decode(docs: DataFrame, model_path: str) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(shared.value)
+        codec = PieceCodec(shared.value)  # goes with the task, as its worker process lives on
         for part in parts(batches, "text", 2 << 20):
             encoded = [codec.encode(t or "") for t in part.column("text").to_pylist()]
             ends = np.cumsum([0, *(len(x) // 4 for x in encoded)], dtype=np.int32)

@@ -33,8 +33,9 @@ from profspark.session import saved
 
 GROUP = 3  # words in the groups whose hashes are compared
 TASK_BUCKETS = 8  # buckets for each shuffle partition; one is held in memory at a time
-HELD_BYTES = 48 << 20  # packed strings that a task holds before it sends them
-REMEMBERED = 200_000  # packed strings that a task recognises before it starts afresh
+HELD_BYTES = 32 << 20  # packed strings that a task holds before it sends them
+REMEMBERED = 100_000  # packed strings that a task recognises before it starts afresh
+SLICE_BYTES = 3 << 20  # text that a task splits into words at a time
 LAST = np.uint64(1 << 63)
 
 SPANS = "doc_id long, text_key long, starts binary, ends binary"
@@ -62,7 +63,7 @@ def _frequent_groups(docs: DataFrame, share: float) -> np.ndarray:
     """Hashes of the word groups that make up at least ``share`` of all, 2 / share at most."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts(batches, "text", 16 << 20):
+        for part in parts(batches, "text", SLICE_BYTES):
             hashes = _group_hashes(_words(part.column("text"))[0])
             values, counts = np.unique(hashes, return_counts=True)
             often = counts >= max(2, share * len(hashes))
@@ -164,7 +165,7 @@ def repeated_spans(docs: DataFrame, width: int = 35) -> DataFrame:
             held.clear()
             known.clear()
 
-        for part in parts(batches, "text", 8 << 20):
+        for part in parts(batches, "text", SLICE_BYTES):
             words, first = _words(part.column("text"))
             ids, keys = (part.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "text_key"))
             text, start, count, least = _runs(words, first, width, frequent.value)
