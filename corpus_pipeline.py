@@ -1,7 +1,7 @@
 """From raw documents to token ids: the corpus operators as stages of one pipeline.
 
 Each stage takes all documents that the stage before it kept.  Its result is
-written as Parquet and read again, so a run can go on from any finished stage.
+written as Parquet and read again, so a lost executor costs no earlier stage.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from profspark.llm.common import on_texts
 from profspark.llm.fingerprint_groups import drop_near_duplicates
 from profspark.llm.piece_codec import encode_decode
 from profspark.llm.queries import tokenizer_model
@@ -30,8 +31,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur more than once out of the texts."""
-    cut = remove_repeated_passages(docs).drop("n_words", "n_removed")
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cut = on_texts(docs, remove_repeated_passages)
+    return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def source_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
