@@ -11,10 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profspark.llm import cluster_tree, fingerprint_groups, main_text, page_archive, piece_codec, quality_rules, repeated_passages, score_bounds, source_mix, toxicity
+from profspark.llm import cluster_tree, fingerprint_groups, main_text, page_archive, piece_codec, quality_rules, repeated_passages, score_bounds, source_mix, toxicity, url_filter
 from profspark.llm.common import is_training_row, words_joined
 from profspark.session import work_dir
 
+#: Which parts of the web are wanted; pages elsewhere are judged by their host's reputation.
+URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
 KEPT_QUALITY = 0.3
 TOXIC = 0.5
 
@@ -89,6 +91,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return main_text.extract_main_text(_table(spark, folder, "pages"))
 
 
+def filtered_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and by which rule."""
+    return url_filter.filter_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
 def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of each twentieth vector."""
     return cluster_tree.nearest_neighbours(_table(spark, folder, "embeddings"))

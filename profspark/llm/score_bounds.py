@@ -17,13 +17,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profspark.llm.vector_blocks import highest, packed, ranked, unpacked, usable_vectors
+from profspark.llm.vector_blocks import EXACT, highest, meeting, packed, ranked, unpacked, usable_vectors, whole_steps
 from profspark.session import saved
 
-EXACT = 2.0**53  # whole numbers up to here are exact as doubles
 LOOKUPS = 8  # terms looked up between two checks of who can still win
 
 
@@ -63,11 +62,6 @@ class TermBlock:
         return at[top], total[top]
 
 
-def _floor(x: Column) -> Column:
-    """The whole double below; large doubles are whole, and may be too large for a long."""
-    return F.when(F.abs(x) < EXACT, F.floor(x).cast("double")).otherwise(x)
-
-
 def best_of_large(rows: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, list[int | None]]:
     """Numbers and scores of the ``k`` best rows, ties to the first, where doubles are not exact.
 
@@ -100,15 +94,11 @@ def highest_products(embeddings: DataFrame, every: int = 50, k: int = 5, steps:
     result whose score does not fit a long is an error.
     """
     spark = embeddings.sparkSession
-    whole = usable_vectors(embeddings).select("vec_id", F.transform("vector", lambda x: _floor(x * steps)).alias("vector"))
+    whole = usable_vectors(embeddings).select("vec_id", whole_steps("vector", steps).alias("vector"))
     vectors = saved(spark, whole, "whole-vectors")
-    asked = saved(spark, packed(vectors.where(F.col("vec_id") % every == 0), lambda rows: [(0, np.arange(len(rows)))], 512), "query-blocks")
-    numbered = asked.select(F.xxhash64("ids").alias("block"), "size", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
-    # Each block of vectors meets each block of queries; a row of this table holds two names, no vectors.
-    stored = packed(vectors, lambda rows: [(0, np.arange(len(rows)))])
-    names = numbered.groupBy("size").agg(F.collect_list("block").alias("blocks"))
-    pairs = stored.join(names, "size").select("size", "ids", "vectors", F.explode("blocks").alias("block"))
-    joined = pairs.join(numbered, ["size", "block"]).select("query_ids", "queries", "ids", "vectors")
+    whole_part = lambda rows: [(0, np.arange(len(rows)))]
+    asked = packed(vectors.where(F.col("vec_id") % every == 0), whole_part, 512).select("size", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
+    joined = meeting(asked, packed(vectors, whole_part).drop("part"), vectors.count())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -7,26 +7,34 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = "part int, size int, ids binary, vectors binary"
+BLOCK_ROWS = 4096
+EXACT = 2.0**53  # whole numbers up to here are exact as doubles
 
 
-def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """``vec_id, vector`` (doubles) of rows with an id and at least one component, all finite."""
-    rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
+def usable_vectors(embeddings: DataFrame, *others: str) -> DataFrame:
+    """``vec_id, vector`` (doubles) and ``others`` of rows with an id and at least one component, all finite."""
+    rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"), *others)
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return rows.where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & finite)
 
 
+def whole_steps(vector: str, steps: int) -> Column:
+    """Each component x as floor(steps * x); large doubles are whole, and may be too large for a long."""
+    floor = lambda x: F.when(F.abs(x) < EXACT, F.floor(x).cast("double")).otherwise(x)
+    return F.transform(vector, lambda x: floor(x * steps))
+
+
 def matrix(column: pa.ListArray) -> np.ndarray:
     """A column of equally long lists as rows."""
     values = column.flatten().to_numpy(zero_copy_only=False)
     return values.reshape(len(column), -1)
 
 
-def packed(vectors: DataFrame, parts_of: Callable[[np.ndarray], Iterable[tuple[int, np.ndarray]]], rows: int = 4096) -> DataFrame:
+def packed(vectors: DataFrame, parts_of: Callable[[np.ndarray], Iterable[tuple[int, np.ndarray]]], rows: int = BLOCK_ROWS) -> DataFrame:
     """Pack ``vec_id, vector`` rows into blocks of at most ``rows`` vectors of one part and length.
 
     ``parts_of`` names, for the rows of a matrix, the parts they belong to and
@@ -68,6 +76,19 @@ def packed(vectors: DataFrame, parts_of: Callable[[np.ndarray], Iterable[tuple[i
     return vectors.select("vec_id", "vector").mapInArrow(run, BLOCK)
 
 
+def meeting(asked: DataFrame, stored: DataFrame, vectors: int) -> DataFrame:
+    """Every block of queries beside every block of stored vectors of its ``size``.
+
+    ``vectors`` is the number of stored vectors.  Their blocks are dealt to places
+    and shuffled once; the queries, which are few, are copied to each place.
+    """
+    partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = max(1, min(partitions, -(-vectors // BLOCK_ROWS)))
+    dealt = stored.withColumn("place", F.pmod(F.xxhash64("ids"), F.lit(places)).cast("int"))
+    copied = asked.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(places - 1))))
+    return copied.join(dealt, ["size", "place"]).drop("size", "place")
+
+
 def unpacked(ids: bytes, vectors: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Ids and rows of a block, by ascending id."""
     numbers = np.frombuffer(ids, np.int64)
