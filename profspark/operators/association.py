@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from profspark.functions.sqltext import clean_double, ident
@@ -19,9 +19,6 @@ from profspark.operators.long import feature_values
 from profspark.operators.moments import wide_moments
 from profspark.operators.ranking import banded_rank
 
-PAIR_SUMS = ["n", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab"]
-
-
 def finite_columns(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """``keep`` and ``columns`` as doubles, with NaN and infinite cells as NULL."""
     cells = [f"CASE WHEN abs({clean_double(ident(c))}) < double('inf') THEN {clean_double(ident(c))} END AS {ident(c)}" for c in columns]
@@ -33,46 +30,72 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     A pair uses the rows in which both cells are present and finite.  The
     coefficient is NULL with fewer than two such rows or if either column is
-    constant in them.  Each task multiplies its rows' matrices in numpy and
-    returns one row per pair.
+    constant in them.  Each task reduces its rows to means and products of
+    deviations for every pair, in numpy, and Spark merges these.  All are taken
+    over the pair's own rows and from about the column's median, so neither
+    outliers in other rows nor values far from zero cost digits.
     """
     columns = list(columns)
     values = finite_columns(df, columns)
-    means = values.agg(*(F.avg(ident(c)).alias(f"m{i}") for i, c in enumerate(columns))).first()
-    centre = np.array([m or 0.0 for m in means])  # sums around the means keep their digits
+    middle = values.agg(*(F.percentile_approx(ident(c), 0.5, 100).alias(f"m{i}") for i, c in enumerate(columns))).first()
+    middle = np.array([m or 0.0 for m in middle])
     first, second = np.triu_indices(len(columns), 1)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        k = len(columns)
-        n, s, q, p = (np.zeros((k, k)) for _ in range(4))
-        low, high = np.full((k, k), np.inf), np.full((k, k), -np.inf)
+    def reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
         for batch in batches:
-            x = np.stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns], 1)
-            there = ~np.isnan(x)
-            for j in range(k):  # range of every column over the rows that have column j
-                rows = x[there[:, j]]
-                low[:, j] = np.fmin(low[:, j], np.fmin.reduce(rows, axis=0, initial=np.inf))
-                high[:, j] = np.fmax(high[:, j], np.fmax.reduce(rows, axis=0, initial=-np.inf))
-            x, there = np.where(there, x - centre, 0.0), there.astype(float)
-            n += there.T @ there
-            s += x.T @ there
-            q += (x * x).T @ there
-            p += x.T @ x
-        a, b = first, second
-        sums = [n[a, b], s[a, b], s[b, a], q[a, b], q[b, a], p[a, b], low[a, b], high[a, b], low[b, a], high[b, a]]
-        yield pa.RecordBatch.from_arrays([pa.array(a.astype(np.int32)), pa.array(b.astype(np.int32)), *map(pa.array, sums)], names)
-
-    names = ["a", "b", *PAIR_SUMS, "low_a", "high_a", "low_b", "high_b"]
-    schema = ", ".join(f"{c} {'int' if c in 'ab' else 'double'}" for c in names)
+            part = _pair_moments(np.stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns], 1) - middle)
+            total = part if total is None else _merged(total, part)
+        if total:
+            a, b = first, second
+            n, mean, square, product, low, high = total
+            found = [n[a, b], mean[a, b], mean[b, a], square[a, b], square[b, a], product[a, b], low[a, b], low[b, a], high[a, b], high[b, a]]
+            yield pa.RecordBatch.from_arrays([pa.array(a.astype(np.int32)), pa.array(b.astype(np.int32)), *map(pa.array, found)], names)
+
+    names = ["a", "b", "n", "mean_a", "mean_b", "aa", "bb", "ab", "low_a", "low_b", "high_a", "high_b"]
+    schema = ", ".join(f"{c} {'int' if c in ('a', 'b') else 'double'}" for c in names)
+    pair = Window.partitionBy("a", "b")
+    off = {f"off_{c}": F.col(f"mean_{c}") - F.sum(F.col("n") * F.col(f"mean_{c}")).over(pair) / F.sum("n").over(pair) for c in "ab"}
+    parts = values.mapInArrow(reduce_rows, schema).where("n > 0").withColumns(off)
+    sums = {"n": "n", **{c: f"{c} + n * off_{c[0]} * off_{c[1]}" for c in ("aa", "bb", "ab")}}
     bounds = [(F.min if c.startswith("low") else F.max)(c).alias(c) for c in names[-4:]]
-    total = values.mapInArrow(add_up, schema).groupBy("a", "b").agg(*(F.sum(c).alias(c) for c in PAIR_SUMS), *bounds)
-    spread = "sqrt((sum_aa - sum_a * sum_a / n) * (sum_bb - sum_b * sum_b / n))"
-    r = f"CASE WHEN n >= 2 AND high_a > low_a AND high_b > low_b THEN greatest(-1.0D, least(1.0D, (sum_ab - sum_a * sum_b / n) / {spread})) END"
+    total = parts.groupBy("a", "b").agg(*(F.sum(F.expr(x)).alias(c) for c, x in sums.items()), *bounds)
+    r = "CASE WHEN n >= 2 AND high_a > low_a AND high_b > low_b THEN greatest(-1.0D, least(1.0D, ab / nullif(sqrt(aa) * sqrt(bb), 0.0D))) END"
     pairs = [(int(a), int(b), columns[a], columns[b]) for a, b in zip(first, second)]
     named = df.sparkSession.createDataFrame(pairs, "a int, b int, feature_a string, feature_b string").join(total, ["a", "b"], "left")
     return named.select("feature_a", "feature_b", F.coalesce(F.col("n").cast("long"), F.lit(0).cast("long")).alias("n"), F.expr(r).alias("correlation"))
 
 
+def _pair_moments(x: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For columns i and j over the rows that have both: number, i's mean, its squared deviations, their products with j's, i's range."""
+    there = ~np.isnan(x)
+    n = there.T.astype(float) @ there
+    mean = np.where(there, x, 0).T @ there / np.maximum(n, 1)
+    square, product, low, high = (np.zeros_like(n) for _ in range(4))
+    for j in range(x.shape[1]):
+        rows = x[there[:, j]]
+        away = rows - mean[:, j]
+        square[:, j] = np.nansum(away * away, axis=0)
+        product[:, j] = np.nansum(away * (rows[:, j, None] - mean[j]), axis=0)
+        low[:, j] = np.fmin.reduce(rows, axis=0, initial=np.inf)
+        high[:, j] = np.fmax.reduce(rows, axis=0, initial=-np.inf)
+    return n, mean, square, product, low, high
+
+
+def _merged(one: tuple[np.ndarray, ...], other: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+    """The pair moments of two sets of rows together."""
+    n = one[0] + other[0]
+    apart, weight = other[1] - one[1], one[0] * other[0] / np.maximum(n, 1)
+    return (
+        n,
+        one[1] + apart * other[0] / np.maximum(n, 1),
+        one[2] + other[2] + apart * apart * weight,
+        one[3] + other[3] + apart * apart.T * weight,
+        np.minimum(one[4], other[4]),
+        np.maximum(one[5], other[5]),
+    )
+
+
 def separation(df: DataFrame, columns: Sequence[str], positive: Column) -> DataFrame:
     """``(position, n_negative, n_positive, auc)`` of each column with values.
 
