@@ -1,17 +1,17 @@
 """Main text of web pages by minimum-cut labelling of their blocks.
 
 A page is cut into blocks of text.  A small classifier gives each block a cost
-for being called content and one for being called boilerplate, from its tags,
-class names, length and links.  These costs are edges to the two terminals of a
-graph; blocks that follow each other or share a parent element are joined by
-smoothness edges.  The minimum cut is the cheapest labelling: a short paragraph
-between long ones stays, a stray line among menu entries goes.
+for being called content and one for being called boilerplate, from how long it
+is, how much of it is links, where it stands and what its elements are called.
+These costs are edges to the two terminals of a graph; blocks that follow each
+other or share a parent element are joined by smoothness edges.  The minimum cut is
+the cheapest labelling: where a block's own signs are weak, its neighbours decide.
 """
 
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from html import unescape
 
@@ -36,15 +36,25 @@ CHROME_NAME = re.compile(
 COMMENT_NAME = re.compile(r"(?:^|[\s_-])(?:comments?|repl(?:y|ies)|respond|disqus)(?:$|[\s_-])", re.I)
 CONTENT_NAME = re.compile(r"(?:^|[\s_-])(?:article\w*|post|entry|story|content|main|body|text)(?:$|[\s_-])", re.I)
 
+# Every alternative reads on to the end of the page if its own end is missing, as
+# browsers do, and none gives back what it read, so a page is read once.
+ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))*+(?:>|\Z)"""
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({'|'.join(HIDDEN)})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    rf"<!--.*?(?:-->|\Z)|<({'|'.join(HIDDEN)})\b{ATTRIBUTES}.*?(?:</\1\s*>|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)({ATTRIBUTES})",
     re.I | re.S,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
-# Costs in hundredths; a clear sign outweighs all smoothness around a block.
-CLEAR, LIKELY, LONG_TEXT, SHORT_TEXT, LINKS = 2000, 400, 150, 40, 300
-FOLLOWS, SHARES_PARENT = 60, 60
+LEGAL_LINE = re.compile(r"©|\ball rights reserved\b", re.I)
+# Elements whose own text is prose, and those that are there for the layout.
+PROSE = frozenset(["", "body", "p", "blockquote", "pre", "h1", "h2", "h3", "h4", "h5", "h6"])
+LAYOUT = frozenset(["div", "section", "header", "center"])
+
+# What the signs of a block cost against its label, in points; a character of text is one point, up to a limit.
+CHROME_SIGN, ARTICLE_SIGN, LINKED, LEGAL, IN_PROSE, IN_LAYOUT, BEFORE_TITLE, SENTENCE, FEW_CHARACTERS = 700, 300, 300, 200, 150, 150, 60, 40, 40
+MOST_FOR_LENGTH = 300
+# What it costs to label two neighbours differently.
+FOLLOWS, SHARES_PARENT = 40, 60
 
 
 class _Element:
@@ -68,6 +78,7 @@ def _blocks(html: str) -> list[tuple[str, int, _Element]]:
     """Text, number of linked characters and parent element of each block, in page order."""
     here = _Element("", "", None)
     blocks, pieces, linked, link, at = [], [], 0, 0, 0
+    opened: Counter[str] = Counter()  # elements around the current place, by tag
 
     def end_block() -> None:
         nonlocal linked
@@ -98,34 +109,34 @@ def _blocks(html: str) -> list[tuple[str, int, _Element]]:
             continue
         end_block()
         if closing:
-            up = here
-            while up.parent and up.tag != tag:
-                up = up.parent
-            if up.parent:
-                here, link = up.parent, 0
+            if opened[tag]:
+                while here.tag != tag:
+                    opened[here.tag] -= 1
+                    here = here.parent
+                opened[tag] -= 1
+                here, link = here.parent, 0
         elif tag not in VOID and tag not in ("html", "head"):
             link = 0
             while here.tag == "p":  # its end tag may be missing
+                opened["p"] -= 1
                 here = here.parent
             names = " ".join(a or b or c for a, b, c in NAMES.findall(found[4])) if "=" in found[4] else ""
             here = _Element(tag, names, here)
+            opened[tag] += 1
     add(html[at:])
     end_block()
     return blocks
 
 
-def _costs(text: str, linked: int, element: _Element) -> tuple[int, int]:
+def _costs(text: str, linked: int, element: _Element, before_title: bool) -> tuple[int, int]:
     """What it costs to drop the block, and what it costs to keep it."""
-    keep = drop = 0
+    drop = min(len(text), MOST_FOR_LENGTH) + SENTENCE * text.endswith((".", "!", "?", ":")) + IN_PROSE * (element.tag in PROSE)
+    keep = LINKED * (2 * linked > len(text)) + LEGAL * bool(LEGAL_LINE.search(text)) + IN_LAYOUT * (element.tag in LAYOUT)
+    keep += BEFORE_TITLE * before_title + FEW_CHARACTERS * (len(text) < 25)
     if element.chrome or element.named_chrome:
-        keep += CLEAR
+        keep += CHROME_SIGN
     elif element.article:
-        drop += CLEAR
-    elif element.tag in ("", "body", "p", "blockquote", "pre", "h1"):
-        drop += LIKELY
-    drop += LONG_TEXT if len(text) >= 80 else 0
-    keep += SHORT_TEXT if len(text) < 25 else 0
-    keep += LINKS if 2 * linked > len(text) else 0
+        drop += ARTICLE_SIGN
     return drop, keep
 
 
@@ -197,7 +208,8 @@ def main_text(html: str) -> str:
         if parent.last is not None:
             edges.append((parent.last, i, SHARES_PARENT))
         parent.last = i
-    kept = minimum_cut([_costs(*block) for block in blocks], edges)
+    title = next((i for i, (_, _, element) in enumerate(blocks) if element.tag == "h1"), 0)
+    kept = minimum_cut([_costs(*block, i < title) for i, block in enumerate(blocks)], edges)
     return "\n\n".join(block[0] for block, keep in zip(blocks, kept) if keep)
 
 

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import itertools
 import math
+import time
 
 import numpy as np
 import pytest
@@ -56,9 +57,30 @@ def test_main_text(spark):
     assert main_text(page) == "A & B\n\nFirst boldness <i> second line.\n\nShort.\n\nLast."
     rows = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "u", ""), (4, "u", "<nav>" * 3000), (4, "u", "just text")], "page_id long, url string, html string")
     got = sorted((r.page_id, r.text, r.n_chars) for r in extract_main_text(rows).collect())
+    assert extract_main_text(rows.limit(0)).count() == 0
     assert got == [(1, main_text(page), len(main_text(page))), (2, "", 0), (3, "", 0), (4, "", 0), (4, "just text", 9)]
 
 
+def test_main_text_without_telling_names():
+    """The same invented article where elements say nothing; a doubtful line follows its neighbours."""
+    menu = "<div><ul>" + "".join(f"<li><a href='/{i}'>Topic {i}</a></li>" for i in range(6)) + "</ul></div>"
+    story = "<div><h1>A title</h1><p>Short.</p><p>" + "A sentence of the story. " * 9 + "</p><p>End</p></div>"
+    page = f"<body>{menu}<div>Buy two and pay for one, today only.</div>{story}<div>© The publisher, all rights reserved, everywhere and for ever.</div></body>"
+    assert main_text(page) == "A title\n\nShort.\n\n" + ("A sentence of the story. " * 9).strip() + "\n\nEnd"
+    line = "<div>One line that has a hundred characters and ends with no mark, so that it could be either of them</div>"
+    text = "<div>" + "A sentence of the story. " * 12 + "</div>"
+    assert "One line" in main_text(text + line + text) and "One line" not in main_text(f"<ul>{line}<li><a>Topic</a></li></ul>" + menu)
+
+
+def test_malformed_pages_are_read_once():
+    """Made-up broken markup; any of these took minutes or hours if the work grew with the square of the length."""
+    broken = ["<a " * 100_000, "<a" * 100_000 + '"', '<a b="' * 50_000, "<div>" * 50_000 + "</span></x>" * 50_000, "<!--" * 100_000, "<script" * 100_000, "<" * 100_000]
+    start = time.perf_counter()
+    assert [main_text(page) for page in broken] == [""] * 6 + ["<" * 100_000]
+    assert time.perf_counter() - start < 10
+    assert main_text("<p>kept</p><p title='never closed>lost") == "kept"
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(4)
