@@ -435,9 +435,10 @@ def _write_summary(report: DataFrame, path: str) -> DataFrame:
         percent(F.col("iqr_ratio"), 2).alias("IQR/Range"),
         fixed(F.col("shapiro_p_value"), 6).alias("Shapiro-Wilk p-value"),
         labels.yes_no(F.col("is_normal")).alias("Normal?"),
+        "position",
     )
-    delivered.write_csv(table, path)
-    schema = ", ".join(f"`{c}` string" for c in table.columns)
+    delivered.write_csv(table, path, "position")
+    schema = ", ".join(f"`{c}` string" for c in table.columns if c != "position")
     return report.sparkSession.read.schema(schema).option("header", "true").csv(path)
 
 
@@ -679,11 +680,11 @@ def descriptive_statistics_job(spark: SparkSession, root: str) -> DataFrame:
     base, records, _ = _load(spark, root)
     recs = records.select("id", "diagnosis", *MEASURE_COLUMNS)
     numeric = numeric_plans.numeric_summary(recs, ["id"] + MEASURE_COLUMNS).select(
-        "feature", "mode", "median", "mean", "variance", "q25", "q50", "q75"
+        "feature", "mode", "median", "mean", "variance", "q25", "q50", "q75", "position"
     )
-    cat = categorical.categorical_summary(recs, ["diagnosis"]).drop("position")
-    delivered.write_csv(numeric, f"{base}/numeric_summary")
-    delivered.write_csv(cat, f"{base}/categorical_summary")
+    cat = categorical.categorical_summary(recs, ["diagnosis"])
+    delivered.write_csv(numeric, f"{base}/numeric_summary", "position")
+    delivered.write_csv(cat, f"{base}/categorical_summary", "position")
     schema = "feature string, mode double, median double, mean double, variance double, q25 double, q50 double, q75 double"
     return spark.read.schema(schema).option("header", "true").csv(f"{base}/numeric_summary")
 

@@ -76,13 +76,38 @@ def test_odd_lines(spark):
         ",".join(["11", "B"] + ["1"] * 29),
         ",".join(["12", '"quoted"'] + ["1001"] * 30),
         ",".join(["99999999999999999999", "B"] + ["1"] * 30),
+        ",".join(["13", "B", "1\r"] + ["1"] * 29),
+        ",".join(["14", "B", "1"] + ["1"] * 28 + ["\ufeff1"]),
+        "ID",
+        "\ufeff\r",
+        "," * 30_000,
+        "," * 31,
     ]
     df = pd.DataFrame(
         {"line_id": range(1, len(lines) + 1), "batch_id": [5] * len(lines), "line_no": range(1, len(lines) + 1), "line": lines}
     )
     classified = check(spark, df, work_dir(spark, "test-odd-lines"))
     counts = {r.status: r["count"] for r in classified.groupBy("status").count().collect()}
-    assert counts == {"valid": 4, "rejected": 5, "skipped": 2}
+    assert counts == {"valid": 4, "rejected": 9, "skipped": 4}
+
+
+def test_staged_files_hold_records(spark, tmp_path):
+    """A staged line is the delivered one behind its id and number, so its 32 fields are columns."""
+    good, quoted = ",".join(["7", "B"] + ["1.5"] * 30), ",".join(["8", '"M'] + ["2"] * 30)
+    lines = pd.DataFrame({"line_id": [12, 11, 13], "batch_id": [5, 5, 6], "line_no": [2, 1, 1], "line": [good, quoted, "7,B"]})
+    delivered.stage_files(spark.createDataFrame(lines).repartition(3), str(tmp_path / "files"))
+    text = {p.parent.name: p.read_text().splitlines() for p in (tmp_path / "files").glob("*/part-*")}
+    assert text == {"batch_id=5": [f"11,1,{quoted}", f"12,2,{good}"], "batch_id=6": ["13,1,7,B"]}
+    staged = delivered.read_staged(spark, str(tmp_path / "files"))
+    assert staged.columns == ["line_id", "batch_id", "line_no", "id", "diagnosis", *MEASURE_COLUMNS, "unreadable"]
+    assert {(r.line_id, r.id, r.diagnosis, r.unreadable) for r in staged.collect()} == {(11, "8", '"M', None), (12, "7", "B", None), (13, "7", "B", "7,B")}
+
+
+def test_csv_lines_stand_in_order(spark, tmp_path):
+    rows = [(i * 7 % 100, f"n{i * 7 % 100}") for i in range(100)]
+    delivered.write_csv(spark.createDataFrame(rows, "position int, name string").repartition(8, "name"), str(tmp_path / "out"), "position")
+    (text,) = [p.read_text().splitlines() for p in (tmp_path / "out").glob("*.csv")]
+    assert text == ["name", *(f"n{i}" for i in range(100))]
 
 
 def test_missing_folder_fails(spark):
