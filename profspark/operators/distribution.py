@@ -11,9 +11,10 @@ task; both break when a group holds billions of distinct values.  Here each
 group is cut into value bands instead:
 
 1. Every distinct value gets a band from its binary exponent and leading
-   mantissa bits (``value_band``).  Bands are fixed ranges of the real line, so
-   they cost no pass over the data, and the band never decreases as the value
-   grows.
+   mantissa bits (``value_band``); the band never decreases as the value grows.
+   Values that lie close together far from zero, such as ids, would share one
+   band, so bands with many values are cut into even steps between their own
+   least and greatest value (``split_crowded``).
 2. A window keyed by ``(group, band)`` and ordered by value gives each row its
    running count inside its band; no task ever sees more than one band.
 3. The per-band totals (a table of at most a few thousand rows per group) give
@@ -37,6 +38,7 @@ from pyspark.sql import functions as F
 from profspark.operators.util import join_keys
 
 DEFAULT_BAND_BITS = 10
+DEFAULT_BAND_ROWS = 20_000  # distinct values that a band may hold before it is split
 
 
 def value_band_sql(x: str, bits: int = DEFAULT_BAND_BITS) -> str:
@@ -66,6 +68,19 @@ def value_band(x: str, bits: int = DEFAULT_BAND_BITS) -> Column:
     return F.expr(value_band_sql(x, bits))
 
 
+def split_crowded(banded: DataFrame, keys: Sequence[str], most: int) -> DataFrame:
+    """Renumber ``_band`` so that bands with over ``most`` rows become several, in the order of ``value``.
+
+    The table of crowded bands is small, and mostly empty, so the join that
+    brings their bounds to the rows is a broadcast.
+    """
+    bounds = [F.count(F.lit(1)).alias("_rows"), F.min("value").alias("_low"), F.max("value").alias("_high")]
+    crowded = banded.groupBy(*keys, "_band").agg(*bounds).where((F.col("_rows") > most) & (F.col("_high") > F.col("_low")))
+    step = F.expr(f"CAST(coalesce(floor((value - _low) / (_high - _low) * (_rows / {most})), 0) AS BIGINT)")
+    rows = join_keys(banded, crowded, [*keys, "_band"], "left")
+    return rows.withColumn("_band", F.col("_band") * (1 << 36) + step).drop("_rows", "_low", "_high")
+
+
 def quantile_column_name(p: float) -> str:
     """Column name for quantile p: ``q25`` for quartiles, ``p05`` otherwise."""
     pct = round(p * 100, 6)
@@ -80,6 +95,7 @@ def distribution_profile(
     keys: Sequence[str],
     quantiles: Mapping[str, float] | None = None,
     band_bits: int = DEFAULT_BAND_BITS,
+    band_rows: int = DEFAULT_BAND_ROWS,
 ) -> DataFrame:
     """Per group: ``n, n_distinct, mean, variance, std, skewness, kurtosis, min,
     max, mode, mode_count`` and one column per entry of ``quantiles`` (name -> level).
@@ -97,6 +113,7 @@ def distribution_profile(
     value, count = F.col("value"), F.col("count")
 
     banded = freq.select(*keys, value, count, value_band("value", band_bits).alias("_band"))
+    banded = split_crowded(banded, keys, band_rows)
     in_band = Window.partitionBy(*keys, "_band").orderBy("value").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

@@ -16,7 +16,8 @@ loses nor double-counts rows.
   rows that arrive at most 30 days after their scan; each micro-batch's totals
   are merged into the table.
 * ``current_specimens``: each micro-batch is merged into a current table
-  keyed by id (see ``plans.current``), conflicts in a side table.
+  keyed by id (see ``plans.current``), conflicts in a side table.  Only the buckets
+  of ids that it touches are rewritten.
 """
 
 from __future__ import annotations
@@ -31,20 +32,24 @@ from pyspark.sql.types import StructType
 from profspark.functions.dates import utc_date
 from profspark.operators import versions
 from profspark.operators.long import feature_name, feature_values
-from profspark.plans.current import ORDER_COLS
+from profspark.plans.current import BUCKETS, merge_into_buckets, read_buckets
 
 EPOCH_DIR = re.compile(r"^epoch-(\d{12})$")
 LATE_LIMIT = "INTERVAL 30 DAYS"
+BATCH_BYTES = 64 << 30
 
 
-def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int = BATCH_BYTES, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the rows of a Parquet table, be it one file or a folder of part files.
 
+    A micro-batch takes new files up to ``bytes_per_batch``, so many small files
+    need few steps; ``files_per_batch`` counts files instead.
     A stream reads a plain path as a folder; a pattern that matches only this
     name works for both.
     """
     pattern = path if path.endswith(("*", "]", "}")) else f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", bytes_per_batch)
+    return spark.readStream.schema(schema).option(*limit).parquet(pattern)
 
 
 class EpochTable:
@@ -185,22 +190,22 @@ def daily_means(table: EpochTable) -> DataFrame:
 def current_specimens(
     stream: DataFrame, arrivals: DataFrame, table: EpochTable, conflicts: EpochTable, checkpoint: str
 ) -> None:
-    """Merge each micro-batch into the current table keyed by id."""
+    """Merge each micro-batch into the current table keyed by id.
+
+    ``table`` gets the places of the table's buckets; ``current_rows`` reads them.
+    """
     a = arrivals.select(F.col("batch_id").alias("_bid"), "received_at")
     rows = stream.join(a, stream["batch_id"] == a["_bid"], "left").drop("_bid")
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        before = table.previous(epoch)
-        incoming = batch if before is None else batch.unionByName(before)
-        top = versions.latest_versions(incoming, "id", ORDER_COLS)
-        table.write(top, epoch)
-        _, conf = versions.split_conflicts(table.spark.read.parquet(table.path(epoch)), "id")
-        conflicts.write(conf, epoch)
+        places, found = merge_into_buckets(table.spark, batch, table.previous(epoch), conflicts.previous(epoch), f"{table.path(epoch)}-rows", BUCKETS)
+        conflicts.write(found, epoch)
+        table.write(places, epoch)
 
     run_until_caught_up(rows, "append", merge, checkpoint)
 
 
 def current_rows(table: EpochTable) -> DataFrame:
     """The current table: ids whose latest version is unique."""
-    current, _ = versions.split_conflicts(table.read(), "id")
-    return current
+    places = table.read().collect()
+    return versions.split_conflicts(read_buckets(table.spark, [r.path for r in places]), "id")[0]

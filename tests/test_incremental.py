@@ -35,6 +35,20 @@ def test_upsert_steps_restart_and_rerun(spark, odd):
     assert applied == specimens.select("batch_id").distinct().count()
 
 
+def test_small_delivery_rewrites_few_buckets(spark, odd):
+    specimens, batches, folder = read_table(spark, odd, "specimens"), read_table(spark, odd, "batches"), work_dir(spark, "test-buckets")
+    last = specimens.agg(F.max("batch_id")).first()[0]
+    few = specimens.where(F.col("batch_id") == last).limit(3)
+    places = []
+    for rows in (specimens.where(F.col("batch_id") < last), few):
+        latest = current.upsert_batches(spark, rows, batches, folder).latest()
+        places.append({r.bucket: r.path for r in spark.read.parquet(f"{latest.path}/places").collect()})
+    changed = [b for b in places[1] if places[1][b] != places[0].get(b)]
+    assert len(places[1]) == current.BUCKETS and 1 <= len(changed) <= 3
+    none = current.upsert_batches(spark, specimens.limit(0), batches, work_dir(spark, "test-buckets"))
+    assert current.current_table(spark, none.folder)[0].columns == [*specimens.columns, "received_at"]
+
+
 def test_running_profile_equals_full_profile(spark, odd):
     specimens = read_table(spark, odd, "specimens")
     folder = work_dir(spark, "test-profile")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from profspark.operators import versions
+from profspark.operators.distribution import distribution_profile, split_crowded, value_band
 from profspark.plans.numeric import numeric_profile
 from profspark.plans import current
 
@@ -52,3 +54,16 @@ def test_hot_id_versions(spark):
     assert len(hot) == 1
     rep = versions.repeated_ids(df).where(F.col("id") == 77).collect()[0]
     assert rep.n_rows == 3000 and rep.n_batches == 1
+
+
+def test_dense_ids_far_from_zero_share_no_band(spark):
+    """Ids in a narrow range far from zero spread over many bands, and the results stay the same."""
+    ids = [10**9 + i * 7 % 5000 for i in range(5000)] + [3, 10**12]
+    freq = spark.createDataFrame([("a", float(i), 1) for i in ids], "key string, value double, count long")
+    banded = freq.withColumn("_band", value_band("value"))
+    assert banded.select("_band").distinct().count() == 3
+    split = split_crowded(banded, ["key"], 100).orderBy("value").collect()
+    rows = Counter(r._band for r in split)
+    assert len(rows) >= 50 and max(rows.values()) <= 110 and [r._band for r in split] == sorted(r._band for r in split)
+    coarse, fine = (distribution_profile(freq, ["key"], LEVELS, band_rows=n).drop("kurtosis").first() for n in (10**9, 100))
+    assert coarse == fine and fine.q50 == np.median(ids)

@@ -33,10 +33,9 @@ def split_stream(spark, odd):
 def _run(spark, split_stream, job, *args):
     folder, df = split_stream
     base = work_dir(spark, "test-stream")
-    stream = ss.file_stream(spark, folder, df.schema)
     table = ss.EpochTable(spark, f"{base}/out")
     for _ in range(2):  # the second run restarts from the checkpoint and finds nothing new
-        job(ss.file_stream(spark, folder, df.schema), *args, table, f"{base}/ckpt")
+        job(ss.file_stream(spark, folder, df.schema, files_per_batch=1), *args, table, f"{base}/ckpt")
     return table
 
 
@@ -61,7 +60,7 @@ def test_current_specimens_match_batch(spark, split_stream, odd):
     top = ss.EpochTable(spark, f"{base}/top")
     conflicts = ss.EpochTable(spark, f"{base}/conflicts")
     for _ in range(2):
-        ss.current_specimens(ss.file_stream(spark, folder, df.schema), batches, top, conflicts, f"{base}/ckpt")
+        ss.current_specimens(ss.file_stream(spark, folder, df.schema, files_per_batch=1), batches, top, conflicts, f"{base}/ckpt")
     expected, _ = current.current_versions(df, batches)
     assert_same_rows(ss.current_rows(top).toPandas(), expected.toPandas(), name="current")
 
@@ -89,7 +88,7 @@ def test_daily_means_for_any_split_match_sql(spark, odd, tmp_path, files):
     df.orderBy(F.xxhash64("id", "batch_id")).repartition(files).write.parquet(f"{tmp_path}/specimens.parquet")
     table = ss.EpochTable(spark, f"{tmp_path}/out")
     for _ in range(2):
-        stream = ss.file_stream(spark, f"{tmp_path}/specimens.parquet", df.schema)
+        stream = ss.file_stream(spark, f"{tmp_path}/specimens.parquet", df.schema, files_per_batch=2)
         ss.daily_feature_means(stream, read_table(spark, odd, "batches"), MEASURE_COLUMNS, table, f"{tmp_path}/checkpoint")
     expected = _daily_sql(spark, f"{odd}/specimens.parquet", f"{odd}/batches.parquet")
     assert_same_rows(ss.daily_means(table).toPandas(), expected, name="daily means")
@@ -113,3 +112,10 @@ def test_quantiles_within_rank_error(spark, split_stream):
         n = len(x)
         lt, le = (x < r.value).sum(), (x <= r.value).sum()
         assert lt <= r.p * n + 0.01 * n and le >= r.p * n - 0.01 * n, (r.feature, r.p)
+
+
+def test_many_files_take_few_steps(spark, tmp_path):
+    spark.range(2000).selectExpr("CAST(id % 7 AS STRING) AS diagnosis").repartition(200).write.parquet(f"{tmp_path}/rows")
+    table = ss.EpochTable(spark, f"{tmp_path}/out")
+    ss.value_counts(ss.file_stream(spark, f"{tmp_path}/rows", spark.read.parquet(f"{tmp_path}/rows").schema), "diagnosis", table, f"{tmp_path}/ckpt")
+    assert len(table._epochs()) <= 3 and table.read().agg(F.sum("count")).first()[0] == 2000
