@@ -21,15 +21,18 @@ from pyspark.sql import functions as F
 from profspark.functions import labels
 from profspark.functions.formatting import fixed, percent
 from profspark.functions.dates import utc_date
-from profspark.operators import approx, association, categorical, columns, quality, versions
+from profspark.operators import approx, association, categorical, classifier, columns, quality, versions
+from profspark.operators.change_points import change_points
 from profspark.operators.distribution import distribution_profile
 from profspark.operators.frequency import value_frequencies
 from profspark.operators.histogram import histogram as histogram_op, histogram_drift
+from profspark.operators.inclusions import column_inclusions as inclusions
 from profspark.operators.long import feature_name, feature_values, finite
+from profspark.operators.median_interval import median_intervals
 from profspark.operators.moments import wide_moments
 from profspark.operators.sampling import DEFAULT_CAP, DEFAULT_SEED, capped_sample as capped_sample_op, hash_prefix, row_hash
 from profspark.operators.shapiro import shapiro_wilk, shapiro_wilk_all
-from profspark.plans import current, generic, incremental
+from profspark.plans import current, generic, incremental, quantile_history
 from profspark.plans import numeric as numeric_plans
 from profspark.sources import delivered
 from profspark.streaming import specimen_stream
@@ -37,6 +40,7 @@ from profspark.schema import BENIGN, MALIGNANT, MEASURE_COLUMNS, positions_of
 from profspark.session import saved, work_dir
 from profspark.sources.tables import read_table
 
+SPECIMEN_TABLES = ["specimens", "case_lines", "batches", "labs", "feature_dictionary"]
 QUANTILE_LEVELS = {"p05": 0.05, "q25": 0.25, "q50": 0.5, "q75": 0.75, "p95": 0.95}
 
 
@@ -579,6 +583,41 @@ def diagnosis_separation(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def diagnosis_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Chance of malignancy for specimens that the classifier has not seen.
+
+    Complete labelled rows take part; every fifth id is held out and scored.
+    """
+    df = classifier.complete_rows(_labelled(specimens(spark, root)), MEASURE_COLUMNS)
+    held_out = F.col("id") % 5 == 0
+    model = classifier.fit_classifier(df.where(~held_out), MEASURE_COLUMNS, F.col("diagnosis") == MALIGNANT)
+    scored = classifier.chances(df.where(held_out), model)
+    predicted = F.when(F.col("chance") >= 0.5, MALIGNANT).otherwise(BENIGN)
+    return scored.select("id", "batch_id", F.col("diagnosis").alias("label"), F.col("chance").alias("p_malignant"), predicted.alias("predicted"))
+
+
+def median_confidence(spark: SparkSession, root: str) -> DataFrame:
+    """Each measure's median with a 95 percent interval that counts a specimen once, however often it was measured."""
+    df = specimens(spark, root)
+    found = median_intervals(df, MEASURE_COLUMNS, "id")
+    out = measures_frame(df).join(found, "position", "left").orderBy("position")
+    return out.select("feature", F.coalesce("n_ids", F.lit(0).cast("long")).alias("n_ids"), "median", "lower", "upper")
+
+
+def lab_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """Per lab and measure, when its values changed most over scan time, and whether that is significant."""
+    df = specimens(spark, root)
+    rows = _with_lab(spark, root).where("lab_code is not null and scanned_at is not null")
+    long = finite(feature_values(rows, MEASURE_COLUMNS, keys=["lab_code", "scanned_at"]))
+    found = change_points(long, ["lab_code", "position"], "scanned_at")
+    return found.select("lab_code", feature_name(df).alias("feature"), "n", "changed_at", "median_before", "median_after", "p_value", (F.col("p_value") <= 0.05).alias("changed"))
+
+
+def column_inclusions(spark: SparkSession, root: str) -> DataFrame:
+    """For columns of all specimen tables, how many of one column's values occur in another."""
+    return inclusions({name: read_table(spark, root, name) for name in SPECIMEN_TABLES})
+
+
 def measure_repeatability(spark: SparkSession, root: str) -> DataFrame:
     """How much repeated measurements of one specimen differ, per measure."""
     df = specimens(spark, root)
@@ -743,6 +782,13 @@ def incremental_profile_merge(spark: SparkSession, root: str, state: str | None
     return incremental.running_profile(spark, folder)
 
 
+def incremental_quantiles(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Approximate quartiles of every measure as of each delivery, from sketches kept in ``state``."""
+    folder = state or work_dir(spark, "quantile-history")
+    quantile_history.follow_batches(spark, specimens(spark, root), read_table(spark, root, "batches"), MEASURE_COLUMNS, folder)
+    return quantile_history.quantile_history(spark, folder)
+
+
 # ------------------------------------------------------------ streams
 
 
