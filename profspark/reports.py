@@ -30,9 +30,10 @@ from profspark.operators.inclusions import column_inclusions as inclusions
 from profspark.operators.long import feature_name, feature_values, finite
 from profspark.operators.median_interval import median_intervals
 from profspark.operators.moments import wide_moments
+from profspark.operators.outliers import unusual_rows
 from profspark.operators.sampling import DEFAULT_CAP, DEFAULT_SEED, capped_sample as capped_sample_op, hash_prefix, row_hash
 from profspark.operators.shapiro import shapiro_wilk, shapiro_wilk_all
-from profspark.plans import current, generic, incremental, quantile_history
+from profspark.plans import clean, current, generic, incremental, quantile_history
 from profspark.plans import numeric as numeric_plans
 from profspark.sources import delivered
 from profspark.streaming import specimen_stream
@@ -596,6 +597,11 @@ def diagnosis_classifier(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("id", "batch_id", F.col("diagnosis").alias("label"), F.col("chance").alias("p_malignant"), predicted.alias("predicted"))
 
 
+def unusual_specimens(spark: SparkSession, root: str) -> DataFrame:
+    """How far each specimen row lies from the others in all its measures together."""
+    return unusual_rows(specimens(spark, root), MEASURE_COLUMNS, ["id", "batch_id"])
+
+
 def median_confidence(spark: SparkSession, root: str) -> DataFrame:
     """Each measure's median with a 95 percent interval that counts a specimen once, however often it was measured."""
     df = specimens(spark, root)
@@ -746,6 +752,21 @@ def distribution_analysis_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def clean_specimens_job(spark: SparkSession, root: str) -> DataFrame:
+    """Bring delivered files and loaded rows together into one clean table of current specimens.
+
+    The clean table and the ids in conflict are written beside the records and the
+    quarantine of the delivered files.
+    """
+    base, records, _ = _load(spark, root)
+    loaded = specimens(spark, root)
+    delivered_rows = records.withColumn("scanned_at", F.lit(None).cast("timestamp")).select(loaded.columns)
+    rows, conflicts = current.current_versions(loaded.unionByName(delivered_rows), read_table(spark, root, "batches"))
+    conflicts.write.mode("error").parquet(f"{base}/conflicts")
+    clean.clean_rows(saved(spark, rows.drop("received_at"), "current-versions")).write.mode("error").parquet(f"{base}/clean")
+    return spark.read.parquet(f"{base}/clean")
+
+
 def generic_table_profile(spark: SparkSession, root: str) -> DataFrame:
     """Type-driven profile of the delivery batches table."""
     return generic.table_profile(read_table(spark, root, "batches"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import defaultdict
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from profspark import reports
 from profspark.operators.change_points import change_points
+from profspark.operators.outliers import chi_square_tail, unusual_rows
 from profspark.schema import MEASURE_COLUMNS
 
 TABLES = reports.SPECIMEN_TABLES
@@ -120,3 +122,57 @@ def test_quantile_history_follows_deliveries(spark, odd, tmp_path):
                 for p, q in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
                     assert q in seen and (seen < q).sum() <= p * n + 0.01 * n and (seen <= q).sum() >= p * n - 0.01 * n
     assert count == sum(feature in ("radius_mean", "area_worst") for _, feature in got)
+
+
+def test_chi_square_tail():
+    """The values that a twentieth of all draws exceed, from statistical tables."""
+    for freedom, x in ((1, 3.841), (2, 5.991), (3, 7.815), (9, 16.919), (10, 18.307), (30, 43.773)):
+        assert chi_square_tail(np.array([x]), freedom)[0] == pytest.approx(0.05, abs=2e-5)
+        assert chi_square_tail(np.array([0.0, 1e4]), freedom).tolist() == [1, 0]
+
+
+def test_unusual_specimens_equal_plain_numpy(spark, odd):
+    rows = table(odd, "specimens")
+    cells = rows[MEASURE_COLUMNS].replace([np.inf, -np.inf], np.nan)
+    scores = ((cells.rank() - 0.5) / cells.notna().sum()).map(NormalDist().inv_cdf, na_action="ignore").to_numpy(float)
+    complete = scores[~np.isnan(scores).any(axis=1)]
+    mean, covariance = complete.mean(axis=0), np.cov(complete.T, bias=True)
+    expected = []
+    for i, b, z in zip(rows.id, rows.batch_id, scores):
+        there = ~np.isnan(z)
+        away = (z - mean)[there]
+        expected.append((i, b, int(there.sum()), float(np.sqrt(away @ np.linalg.solve(covariance[np.ix_(there, there)], away))) if there.any() else None))
+    got = sorted((r.id, r.batch_id, r.n_present, r.distance) for r in reports.unusual_specimens(spark, odd).collect())
+    for a, b in zip(got, sorted(expected), strict=True):
+        assert a[:3] == b[:3] and a[3] == pytest.approx(b[3], rel=1e-6)
+
+
+def test_rows_without_an_answer(spark):
+    """A missing row and two columns that are one have no distance."""
+    frame = spark.createDataFrame([(i, float(i), float(i)) for i in range(9)] + [(9, None, None)], "id long, a double, b double")
+    got = {r.id: (r.n_present, r.distance, r.p_value) for r in unusual_rows(frame, ["a", "b"], ["id"]).collect()}
+    assert got[9] == (0, None, None) and got[4] == (2, None, None)
+
+
+def test_clean_specimens(spark, odd):
+    """Cleaned cells against the rules, over the current versions that the job found."""
+    got = reports.clean_specimens_job(spark, odd).toPandas()
+    loaded, records = table(odd, "specimens"), reports.csv_scan(spark, odd).drop("line_id").toPandas()
+    rows = pd.concat([loaded, records]).drop_duplicates().merge(table(odd, "batches")[["batch_id", "received_at"]].drop_duplicates("batch_id"), how="left")
+    rows["at"] = rows.received_at.fillna(pd.Timestamp(0, tz=rows.received_at.dt.tz))
+    rows["scan"] = rows.scanned_at.fillna(pd.Timestamp(0, tz=rows.scanned_at.dt.tz))
+    order = ["at", "batch_id", "scan"]
+    best = rows.sort_values(order).groupby("id")[order].last().reset_index()
+    top = rows.merge(best, on=["id", *order])
+    current = top[~top.id.duplicated(keep=False)].set_index("id").sort_index()
+    got = got.set_index("id").sort_index()
+    assert list(got.index) == list(current.index)
+    labels = {"b": "B", "benign": "B", "m": "M", "malignant": "M", "\u043c": "M"}
+    assert [x or None for x in got.diagnosis] == [labels.get(x.strip(" \t").lower()) if isinstance(x, str) else None for x in current.diagnosis]
+    cleared = 0
+    for c in MEASURE_COLUMNS:
+        x = current[c]
+        wrong = x.notna() & ((x < 0) | np.isinf(x) | (x / x.median()).between(50, 200))
+        assert got[c].equals(x.mask(wrong)), c
+        cleared += wrong.sum()
+    assert got.n_cleared.sum() >= cleared > 0
