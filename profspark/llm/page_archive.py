@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from profspark.llm.common import parts, texts
 
 HTTP_HEADERS = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
+URL_CHARACTERS = "%/:=&?~#+!$,;'@()*[]"  # stay as they are in an address
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def _digests(pages: DataFrame, with_payload: bool) -> DataFrame:
-    """Length and digests of each page's payload, with the compressed payload if wanted."""
+    """Each page's address as headers can hold it, length and digests of its payload, and the compressed payload if wanted."""
     names = ["page_id", "url", "digest", "sha1", "bytes"] + ["packed"] * with_payload
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,7 +36,7 @@ def _digests(pages: DataFrame, with_payload: bool) -> DataFrame:
             raw = texts(part.column("html"))
             columns = [
                 part.column("page_id"),
-                part.column("url"),
+                pa.array([None if url is None else quote(url, safe=URL_CHARACTERS) for url in part.column("url").to_pylist()], pa.string()),
                 pa.array([hashlib.sha256(x).digest() for x in raw], pa.binary()),
                 pa.array([base64.b32encode(hashlib.sha1(x).digest()).decode() for x in raw], pa.string()),
                 pa.array([len(x) for x in raw], pa.int64()),
@@ -48,7 +49,6 @@ def _digests(pages: DataFrame, with_payload: bool) -> DataFrame:
 
 def _headers(captured_at: str) -> Column:
     """WARC headers of a record, followed by the HTTP headers of a response."""
-    safe = F.udf(lambda url: None if url is None else quote(url, safe="%/:=&?~#+!$,;'@()*[]"), "string")
     identity = F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"))
     revisit = F.col("refers_to").isNotNull()
     lines = [
@@ -56,7 +56,7 @@ def _headers(captured_at: str) -> Column:
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: "), identity),
         F.lit(f"WARC-Date: {captured_at}"),
-        F.concat(F.lit("WARC-Target-URI: "), safe("url")),
+        F.concat(F.lit("WARC-Target-URI: "), F.col("url")),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: <urn:page:"), F.col("refers_to").cast("string"), F.lit(">"))),
         F.when(revisit, F.lit(f"WARC-Profile: {REVISIT_PROFILE}")),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("sha1")),

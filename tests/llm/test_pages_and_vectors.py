@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import itertools
 import math
@@ -30,7 +31,20 @@ def test_archive_gives_back_every_page(spark):
     assert all(r[4] == "sha1:" + base64.b32encode(hashlib.sha1(bytes(r[1])).digest()).decode() for r in got)
     assert spark.read.parquet(f"{folder}/payloads").count() == 4
     export_warc(records, f"{folder}/warc")
-    assert spark.read.text(f"{folder}/warc", wholetext=True).where("value like 'WARC/1.1%'").count() > 0
+    exported = b"".join(gzip.decompress(r.content) for r in spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(f"{folder}/warc").collect())
+    assert sorted(_warc_records(exported)) == sorted((r[0], r[2], b"" if r[2] == "revisit" else bytes(r[1])) for r in got)
+
+
+def _warc_records(data):
+    """Page id, type and payload of each record, read as the format says: headers, then as many bytes as they announce."""
+    while data:
+        head, _, data = data.partition(b"\r\n\r\n")
+        version, *lines = head.decode().split("\r\n")
+        fields = dict(line.split(": ", 1) for line in lines)
+        size = int(fields["Content-Length"])
+        block, end, data = data[:size], data[size : size + 4], data[size + 4 :]
+        assert version == "WARC/1.1" and end == b"\r\n\r\n" and block.startswith(b"HTTP/1.1 200")
+        yield int(fields["WARC-Record-ID"].strip("<>").rpartition(":")[2]), fields["WARC-Type"], block.partition(b"\r\n\r\n")[2]
 
 
 def test_empty_archive(spark):
