@@ -22,6 +22,7 @@ from profspark.functions import labels
 from profspark.functions.formatting import fixed, percent
 from profspark.functions.dates import utc_date
 from profspark.operators import approx, association, categorical, classifier, columns, quality, versions
+from profspark.operators.candidate_keys import candidate_keys as minimal_keys
 from profspark.operators.change_points import change_points
 from profspark.operators.distribution import distribution_profile
 from profspark.operators.frequency import value_frequencies
@@ -619,6 +620,12 @@ def lab_change_points(spark: SparkSession, root: str) -> DataFrame:
     return found.select("lab_code", feature_name(df).alias("feature"), "n", "changed_at", "median_before", "median_after", "p_value", (F.col("p_value") <= 0.05).alias("changed"))
 
 
+def candidate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The smallest sets of up to three columns that identify a row of each specimen table."""
+    found = [(name, ",".join(key), len(key)) for name in SPECIMEN_TABLES for key in minimal_keys(read_table(spark, root, name))]
+    return spark.createDataFrame(found, "table_name string, key_columns string, n_columns int")
+
+
 def column_inclusions(spark: SparkSession, root: str) -> DataFrame:
     """For columns of all specimen tables, how many of one column's values occur in another."""
     return inclusions({name: read_table(spark, root, name) for name in SPECIMEN_TABLES})

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import defaultdict
+from itertools import combinations
 from statistics import NormalDist
 
 import numpy as np
@@ -176,3 +177,22 @@ def test_clean_specimens(spark, odd):
         assert got[c].equals(x.mask(wrong)), c
         cleared += wrong.sum()
     assert got.n_cleared.sum() >= cleared > 0
+
+
+def test_candidate_keys_equal_counting(spark, odd):
+    expected = set()
+    for name in TABLES:
+        df = table(odd, name).drop_duplicates()
+        codes = np.stack([pd.factorize(df[c], use_na_sentinel=False)[0] for c in df], 1)
+        keys = []
+        for size in (1, 2, 3) if len(df) > 1 else ():
+            for s in combinations(range(codes.shape[1]), size):
+                if not any(set(k) <= set(s) for k in keys):
+                    packed = codes[:, s[0]].astype(np.int64)
+                    for c in s[1:]:
+                        packed = packed * 2**20 + codes[:, c]
+                    if len(np.unique(packed)) == len(df):
+                        keys.append(s)
+        expected |= {(name, ",".join(df.columns[i] for i in k), len(k)) for k in keys}
+    got = [tuple(r) for r in reports.candidate_keys(spark, odd).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected and expected
