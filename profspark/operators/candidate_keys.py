@@ -2,10 +2,11 @@
 
 Column sets are searched level by level: single columns, then pairs, then triples, and
 a set that contains a key is never looked at.  A set is no key as soon as two different
-rows agree in it.  Most sets fall to such a pair in a small sample of rows.  The rest is
-sifted: first only rows whose values in the set hash to a small share of all hashes are
-brought together, then more of them, and in the end all.  Rows travel as two hashes of
-their values, 128 bits together.
+rows agree in it.  Most sets fall to such a pair in a small sample of rows, and most of
+the others when the rows are compared whose values in the set hash to an eighth of all
+hashes.  For the rest, all rows count, but a row can only agree with another one if it
+shares its value in the set's most varied column, so rows without such a partner are left
+out.  Rows travel as two hashes of their values, 128 bits together.
 """
 
 from __future__ import annotations
@@ -21,15 +22,15 @@ from pyspark.sql import functions as F
 from profspark.functions.sqltext import ident
 from profspark.session import saved
 
-SAMPLE_ROWS = 20_000
-SHARES = (64, 8, 1)  # one in so many hashes takes part in a round of sifting
+SAMPLE_ROWS = 10_000
+SHARE = 8  # one in so many hashes takes part in the first comparison
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
 
-def _hashes(codes: np.ndarray, columns: tuple[int, ...]) -> list[np.ndarray]:
-    """Two 64-bit hashes of each row's values in some columns."""
+def _hashes(codes: np.ndarray, columns: tuple[int, ...], sides: int = 2) -> list[np.ndarray]:
+    """One or two 64-bit hashes of each row's values in some columns."""
     found = []
-    for side, factor in enumerate(MIX):
+    for side, factor in enumerate(MIX[:sides]):
         h = np.zeros(len(codes), np.uint64)
         for c in columns:
             h = (h ^ codes[:, c, side]) * factor
@@ -60,6 +61,21 @@ def _repeated(codes: DataFrame, sets: list[tuple[int, ...]], share: int) -> set[
     return {r[0] for r in again.select("number").distinct().collect()}  # one row for each set at most
 
 
+def _by_column(sets: list[tuple[int, ...]], varied: list[int]) -> dict[int, list[tuple[int, ...]]]:
+    """The sets by their most varied column."""
+    found: dict[int, list[tuple[int, ...]]] = {}
+    for s in sets:
+        found.setdefault(max(s, key=varied.__getitem__), []).append(s)
+    return found
+
+
+def _sharing(codes: DataFrame, column: int) -> DataFrame:
+    """The rows whose value in a column occurs in other rows, too."""
+    value = [F.col("codes")[2 * column + i].alias(f"value{i}") for i in (0, 1)]
+    shared = codes.groupBy(*value).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return codes.select("codes", *value).join(shared, ["value0", "value1"], "left_semi").select("codes")
+
+
 def candidate_keys(df: DataFrame, most_columns: int = 3) -> list[tuple[str, ...]]:
     """The minimal sets of at most ``most_columns`` columns in which no two different rows agree.
 
@@ -73,12 +89,14 @@ def candidate_keys(df: DataFrame, most_columns: int = 3) -> list[tuple[str, ...]
     if not some or some[0].num_rows < 2:
         return []
     sample, keys = _codes(some[0]), []
+    varied = [len(np.unique(sample[:, c, 0])) for c in range(sample.shape[1])]
     for size in range(1, most_columns + 1):
         sets = [s for s in combinations(range(len(df.columns)), size) if not any(set(key) <= set(s) for key in keys)]
-        sets = [s for s in sets if len(np.unique(_hashes(sample, s)[0])) == len(sample)]
-        for share in SHARES:
-            if sets:
-                repeated = _repeated(codes, sets, share)
-                sets = [s for i, s in enumerate(sets) if i not in repeated]
-        keys += sets
+        sets = [s for s in sets if len(np.unique(_hashes(sample, s, 1)[0])) == len(sample)]
+        if sets:
+            repeated = _repeated(codes, sets, SHARE)
+            sets = [s for i, s in enumerate(sets) if i not in repeated]
+        for column, some_sets in _by_column(sets, varied).items():
+            repeated = _repeated(_sharing(codes, column), some_sets, 1)
+            keys += [s for i, s in enumerate(some_sets) if i not in repeated]
     return [tuple(df.columns[i] for i in key) for key in keys]
