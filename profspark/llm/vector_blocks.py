@@ -80,13 +80,17 @@ def meeting(asked: DataFrame, stored: DataFrame, vectors: int) -> DataFrame:
     """Every block of queries beside every block of stored vectors of its ``size``.
 
     ``vectors`` is the number of stored vectors.  Their blocks are dealt to places
-    and shuffled once; the queries, which are few, are copied to each place.
+    and shuffled once; the queries, which are few, are copied to each place.  The
+    planner sees the size of the queries without their copies, so it must be told
+    not to broadcast them: the copies would all pass through the driver.
     """
     partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     places = max(1, min(partitions, -(-vectors // BLOCK_ROWS)))
     dealt = stored.withColumn("place", F.pmod(F.xxhash64("ids"), F.lit(places)).cast("int"))
     copied = asked.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(places - 1))))
-    return copied.join(dealt, ["size", "place"]).drop("size", "place")
+    columns = [c for c in asked.columns + stored.columns if c != "size"]
+    # The stored blocks come first in the join, so each meets all queries in turn.
+    return dealt.join(copied.hint("merge"), ["size", "place"]).select(columns)
 
 
 def unpacked(ids: bytes, vectors: bytes) -> tuple[np.ndarray, np.ndarray]:

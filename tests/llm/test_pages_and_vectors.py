@@ -16,6 +16,7 @@ from profspark.llm.cluster_tree import nearest_neighbours
 from profspark.llm.main_text import extract_main_text, main_text, minimum_cut
 from profspark.llm.page_archive import export_warc, header, read_archive, write_archive
 from profspark.llm.score_bounds import highest_products
+from profspark.llm.vector_blocks import BLOCK_ROWS, meeting
 from profspark.session import work_dir
 
 PAGES = [(1, "http://a/é\r\nX: y", "<p>one</p>"), (2, None, "<p>one</p>"), (3, "http://b", None), (4, "http://b", ""), (5, "http://c", "é\r\n\r\n" * 9000), (5, "http://c", "WARC/1.1\r\n")]
@@ -153,3 +154,13 @@ def test_few_and_no_vectors(spark):
     assert [tuple(r) for r in nearest_neighbours(few).collect()] == [(0, 1, 1, 0.5)]
     assert [tuple(r) for r in highest_products(few).collect()] == [(0, 1, 1, 32768)]
     assert nearest_neighbours(few.limit(0)).count() == 0 and highest_products(few.limit(0)).count() == 0
+
+
+def test_copied_queries_are_not_broadcast(spark):
+    """Each place gets a copy of all queries, so a broadcast would bring every copy to the driver."""
+    asked = spark.range(3).selectExpr("8 AS size", "id AS asked_ids")
+    stored = spark.range(20).selectExpr("8 AS size", "cast(cast(id AS string) AS binary) AS ids")
+    met = meeting(asked, stored, 5 * BLOCK_ROWS)
+    assert met.columns == ["asked_ids", "ids"] and met.count() == 60
+    plan = met._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
