@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import time
 
 import pandas as pd
 import pytest
@@ -91,6 +92,18 @@ def test_odd_lines(spark):
     assert counts == {"valid": 4, "rejected": 9, "skipped": 4}
 
 
+def test_long_junk_is_read_once(spark):
+    """A made-up number of many digits with a wrong end must not be tried from each of its digits."""
+    line = ",".join(["7", "B", "1" * 300_000 + "x"] + ["1"] * 29)
+    lines = spark.createDataFrame([(1, 5, 1, line)], "line_id long, batch_id long, line_no int, line string")
+    folder = work_dir(spark, "test-long-junk")
+    delivered.stage_files(lines, folder)
+    start = time.monotonic()
+    (found,) = delivered.rejected(delivered.classify_lines(delivered.read_staged(spark, folder))).collect()
+    assert (found.reason, found.line) == ("bad_number", line)
+    assert time.monotonic() - start < 20
+
+
 def test_staged_files_hold_records(spark, tmp_path):
     """A staged line is the delivered one behind its id and number, so its 32 fields are columns."""
     good, quoted = ",".join(["7", "B"] + ["1.5"] * 30), ",".join(["8", '"M'] + ["2"] * 30)
