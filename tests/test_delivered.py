@@ -172,3 +172,13 @@ def test_columns_are_renamed_by_position(spark, odd):
     names = [f"{c.rsplit('_', 1)[1]}_{c.rsplit('_', 1)[0]}" for c in MEASURE_COLUMNS]
     assert list(got.columns) == ["ID", "diagnosis", *names, "batch_id", "scanned_at"]
     assert got["mean_radius"].equals(before["radius_mean"]) and got["worst_area"].equals(before["area_worst"])
+
+
+def test_audit_reads_lines_once(spark, capsys):
+    """Batches without lines get zeros, and the lines are not read a second time to find them."""
+    lines = spark.range(6).selectExpr("id % 2 AS batch_id", "CASE id WHEN 0 THEN 'skipped' WHEN 1 THEN 'rejected' ELSE 'valid' END AS status")
+    batches = spark.createDataFrame([(0, "received", 2), (7, "received", 1), (8, "expected", 1)], "batch_id long, status string, declared_rows long")
+    audit = delivered.audit(lines, batches)
+    assert sorted(map(tuple, audit.collect())) == [(0, 2, 3, 1, 2, 0, True), (1, None, 3, 0, 2, 1, None), (7, 1, 0, 0, 0, 0, False)]
+    delivered.audit(lines, batches).explain()
+    assert capsys.readouterr().out.count("Range (") == 1
