@@ -12,20 +12,17 @@ group is cut into value bands instead:
 
 1. Every distinct value gets a band from its binary exponent and leading
    mantissa bits (``value_band``); the band never decreases as the value grows.
-   Values that lie close together far from zero, such as ids, would share one
-   band, so bands with many values are cut into even steps between their own
-   least and greatest value (``split_crowded``).
-2. A window keyed by ``(group, band)`` and ordered by value gives each row its
-   running count inside its band; no task ever sees more than one band.
-3. The per-band totals (a table of at most a few thousand rows per group) give
-   every band its first rank and every group its size, mean and highest count.
-4. One aggregate per group then reads every row with its global rank range and
-   returns n, mean, the central moments, min, max, the mode and, for each
-   requested level, the values at ranks floor(h) and ceil(h).
+2. One aggregate per band, which combines on the map side, gives a table of at most
+   a few hundred rows per group.  It holds each band's first rank, and each
+   group's size, mean and highest count follow from it.  A second aggregate sums the
+   powers of each value's distance from its group's mean.
+3. Only the bands that hold a requested rank or the mode are looked into.  Their
+   values are ranked by ``banded_rank``, in even steps where many values share a band,
+   as ids do.
 
 Hot values cost nothing extra, since each is a single row of the frequency
-table.  The plan is four shuffles: the frequency table, the band window, the
-small band table and the final aggregate, which combines on the map side.
+table.  That table is written once and read three times; no value is shuffled but those of
+the few bands in step 3.
 """
 
 from __future__ import annotations
@@ -35,10 +32,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from profspark.operators.ranking import banded_rank
 from profspark.operators.util import join_keys
+from profspark.session import sized
 
 DEFAULT_BAND_BITS = 10
-DEFAULT_BAND_ROWS = 20_000  # distinct values that a band may hold before it is split
+PROFILE_BAND_BITS = 4  # few bands, so that small groups have far fewer bands than values
+DEFAULT_BAND_ROWS = 20_000  # distinct values of a band that one task may order
 
 
 def value_band_sql(x: str, bits: int = DEFAULT_BAND_BITS) -> str:
@@ -94,7 +94,7 @@ def distribution_profile(
     freq: DataFrame,
     keys: Sequence[str],
     quantiles: Mapping[str, float] | None = None,
-    band_bits: int = DEFAULT_BAND_BITS,
+    band_bits: int = PROFILE_BAND_BITS,
     band_rows: int = DEFAULT_BAND_ROWS,
 ) -> DataFrame:
     """Per group: ``n, n_distinct, mean, variance, std, skewness, kurtosis, min,
@@ -110,60 +110,54 @@ def distribution_profile(
     for p in quantiles.values():
         if not 0.0 <= float(p) <= 1.0:
             raise ValueError("quantile levels must lie in [0, 1]")
-    value, count = F.col("value"), F.col("count")
-
-    banded = freq.select(*keys, value, count, value_band("value", band_bits).alias("_band"))
-    banded = split_crowded(banded, keys, band_rows)
-    in_band = Window.partitionBy(*keys, "_band").orderBy("value").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    spark = freq.sparkSession
+    banded = sized(spark, freq.select(*keys, "value", "count", value_band("value", band_bits).alias("_band")), "frequencies")
+
+    bands = banded.groupBy(*keys, "_band").agg(
+        F.sum("count").alias("_b0"),
+        F.expr("sum(count * value)").alias("_bsx"),
+        F.max("count").alias("_btop"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.min("value").alias("_low"),
+        F.max("value").alias("_high"),
     )
-    ranked = banded.withColumn("_local_end", F.sum(count).over(in_band))
-
+    bands = sized(spark, bands, "bands")
     whole = Window.partitionBy(*keys)
     running = whole.orderBy("_band").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    bands = (
-        banded.groupBy(*keys, "_band")
-        .agg(F.sum(count).alias("_bn"), F.sum(count * value).alias("_bsx"), F.max(count).alias("_btop"))
-        .select(
-            *keys,
-            "_band",
-            (F.sum("_bn").over(running) - F.col("_bn")).alias("_bstart"),
-            F.sum("_bn").over(whole).alias("_n"),
-            (F.sum("_bsx").over(whole) / F.sum("_bn").over(whole)).alias("_mean"),
-            F.max("_btop").over(whole).alias("_top"),
-        )
-    )
-
-    rows = join_keys(ranked, bands, keys + ["_band"]).select(
-        *keys,
-        value,
-        count,
-        "_n",
-        "_mean",
-        "_top",
-        (F.col("_bstart") + F.col("_local_end") - count).alias("_cstart"),
-        (F.col("_bstart") + F.col("_local_end")).alias("_cend"),
+    bands = bands.select(
+        "*",
+        (F.sum("_b0").over(running) - F.col("_b0")).alias("_bstart"),
+        F.sum("_b0").over(whole).alias("_n"),
+        (F.sum("_bsx").over(whole) / F.sum("_b0").over(whole)).alias("_mean"),
+        F.max("_btop").over(whole).alias("_top"),
     )
-
-    rows = rows.withColumn("_d", F.col("value") - F.col("_mean"))
-    aggs = [
+    totals = bands.groupBy(*keys).agg(
         F.max("_n").alias("n"),
-        F.count(F.lit(1)).alias("n_distinct"),
+        F.sum("_rows").alias("n_distinct"),
         F.max("_mean").alias("mean"),
-        F.expr("sum(count * _d * _d)").alias("_s2"),
-        F.expr("sum(count * _d * _d * _d)").alias("_s3"),
-        F.expr("sum(count * _d * _d * _d * _d)").alias("_s4"),
-        F.min(value).alias("min"),
-        F.max(value).alias("max"),
-        F.expr("min(CASE WHEN count = _top THEN value END)").alias("mode"),
+        F.min("_low").alias("min"),
+        F.max("_high").alias("max"),
         F.max("_top").alias("mode_count"),
-    ]
-    for i, p in enumerate(quantiles.values()):
-        h = f"({float(p)!r}D * (_n - 1))"
-        for side, fn in (("lo", "floor"), ("hi", "ceil")):
-            r = f"{fn}({h})"
-            aggs.append(F.expr(f"max(CASE WHEN {r} >= _cstart AND {r} < _cend THEN value END)").alias(f"_{side}{i}"))
-    agg = rows.groupBy(*keys).agg(*aggs)
+    )
+    totals = sized(spark, totals, "totals")
+    around = join_keys(banded, totals.select(*keys, "mean"), keys).withColumn("_d", F.col("value") - F.col("mean"))
+    moments = around.groupBy(*keys).agg(*[F.expr(f"sum(count{' * _d' * k})").alias(f"_s{k}") for k in (2, 3, 4)])
+
+    ranks = {f"_{side}{i}": f"{fn}({float(p)!r}D * (_n - 1))" for i, p in enumerate(quantiles.values()) for side, fn in (("lo", "floor"), ("hi", "ceil"))}
+    # The smallest mode lies in the first band that has one.
+    first = F.min(F.when(F.col("_btop") == F.col("_top"), F.col("_band"))).over(whole)
+    held = " OR ".join(["_band = _first", *(f"({r} >= _bstart AND {r} < _bstart + _b0)" for r in ranks.values())])
+    wanted = bands.withColumn("_first", first).where(held).select(*keys, "_band", "_bstart", "_n", "_top", "_first")
+    # A few rows per group; once written, their size is known and the join is a broadcast.
+    inside = join_keys(banded, sized(spark, wanted, "wanted-bands"), [*keys, "_band"]).withColumn("_in", F.col("_band"))
+    split = split_crowded(sized(spark, inside, "wanted-values"), keys, band_rows)
+    ranked = banded_rank(split, [*keys, "_in"], F.col("_band"), [F.col("value")], F.col("count"), "_before")
+    ranked = ranked.withColumn("_before", F.col("_bstart") + F.col("_before"))
+    picked = ranked.groupBy(*keys).agg(
+        F.expr("min(CASE WHEN _in = _first AND count = _top THEN value END)").alias("mode"),
+        *[F.expr(f"max(CASE WHEN {r} >= _before AND {r} < _before + count THEN value END)").alias(name) for name, r in ranks.items()],
+    )
+    agg = join_keys(join_keys(totals, moments, keys), picked, keys)
 
     n = F.col("n").cast("double")
     # A constant group has m2 = 0 exactly; the computed mean may differ from the

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profspark.functions import labels
-from profspark.operators.distribution import DEFAULT_BAND_BITS, distribution_profile
+from profspark.operators.distribution import PROFILE_BAND_BITS, distribution_profile
 from profspark.operators.frequency import value_frequencies
 from profspark.operators.long import feature_name, feature_values
 from profspark.operators.util import join_keys
@@ -30,7 +30,7 @@ def numeric_profile(
     columns: Sequence[str] | None = None,
     by: Sequence[str] = (),
     quantiles: Mapping[str, float] | None = None,
-    band_bits: int = DEFAULT_BAND_BITS,
+    band_bits: int = PROFILE_BAND_BITS,
 ) -> DataFrame:
     """``(by..., feature, position, n, mean, variance, std, skewness, kurtosis,
     min, max, mode, mode_count, <quantiles>)``.

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from profspark import reports
 from profspark.operators import versions
 from profspark.operators.distribution import distribution_profile, split_crowded, value_band
 from profspark.plans.numeric import numeric_profile
@@ -67,3 +68,28 @@ def test_dense_ids_far_from_zero_share_no_band(spark):
     assert len(rows) >= 50 and max(rows.values()) <= 110 and [r._band for r in split] == sorted(r._band for r in split)
     coarse, fine = (distribution_profile(freq, ["key"], LEVELS, band_rows=n).drop("kurtosis").first() for n in (10**9, 100))
     assert coarse == fine and fine.q50 == np.median(ids)
+
+
+def test_labs_are_matched_where_specimens_are_read(spark, tmp_path, capsys):
+    """The table of labs by batch is short, so no specimen is moved to find its lab."""
+    spark.range(50).selectExpr("id AS batch_id", "' lab-1 ' AS lab_code").write.parquet(f"{tmp_path}/batches.parquet")
+    spark.createDataFrame([("LAB-1", "One")], "lab_code string, lab_name string").write.parquet(f"{tmp_path}/labs.parquet")
+    spark.range(100).selectExpr("id", "id AS batch_id").write.parquet(f"{tmp_path}/specimens.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100000")
+    try:
+        found = reports._with_lab(spark, str(tmp_path))
+        assert found.where("lab_name = 'One'").count() == 50
+        found.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_moments_of_close_values_far_from_zero(spark):
+    """Nothing cancels when values differ in their last digits only."""
+    x = 1e9 + np.arange(2000) ** 2 % 997 / 8
+    got = distribution_profile(spark.createDataFrame([("a", float(v), 1) for v in x], "key string, value double, count long").groupBy("key", "value").agg(F.sum("count").alias("count")), ["key"], LEVELS).first()
+    d = x - x.mean()
+    assert np.isclose(got.variance, x.var(ddof=1), rtol=1e-6) and np.isclose(got.skewness, (d**3).mean() / x.std() ** 3, rtol=1e-5)
+    assert np.isclose(got.kurtosis, (d**4).mean() / x.var() ** 2 - 3, rtol=1e-5) and got.q75 == np.quantile(x, 0.75)
