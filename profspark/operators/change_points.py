@@ -2,16 +2,18 @@
 
 A split parts the values of a group by time.  Its strength is how many more pairs of
 an earlier and a later value rise than fall, or the other way round.  No pair is
-formed: with ``t`` earlier values among ``n``, it is ``t (n + 1)`` less twice the sum of
-their ranks, equal values sharing their mean rank.  Both the ranks and the sums over
-time are running sums cut into bands, so no task orders a whole group.
+formed: each value scores how many values of its group lie above it less how many lie
+below, and the strength is the sum of all earlier scores.  Both the ranks behind the
+scores and the sums over time are running sums cut into bands, so no task orders a whole
+group.  Values move twice, to their scores and to their days; a day leaves one row, with
+its sum and the extremes within it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from profspark.operators.distribution import distribution_profile, value_band
@@ -32,24 +34,26 @@ def change_points(long: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """
     keys = list(keys)
     spark = long.sparkSession
-    cells = long.select(*keys, "value", F.unix_micros(time).alias("at")).groupBy(*keys, "value", "at").agg(F.count(F.lit(1)).alias("count"))
-    cells = saved(spark, cells, "timed-values")
-    values = cells.groupBy(*keys, "value").agg(F.sum("count").alias("count"))
+    cells = long.select(*keys, "value", F.unix_micros(time).alias("at"))
+    values = saved(spark, cells.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("count")), "values")
+    totals = saved(spark, values.groupBy(*keys).agg(F.sum("count").alias("n")), "totals")
     ranks = banded_rank(values, keys, value_band("value"), [F.col("value")], F.col("count"), "before")
-    # Twice the mean rank, so that everything stays a whole number.
-    ranks = ranks.select(*keys, "value", (2 * F.col("before") + F.col("count") + 1).alias("rank2"))
-    times = join_keys(cells, ranks, [*keys, "value"]).groupBy(*keys, "at").agg(F.sum("count").alias("count"), F.sum(F.col("count") * F.col("rank2")).alias("rank2"))
-    times = saved(spark, times, "ranks-by-time")
-    band = F.expr(f"at div {DAY}")
-    earlier = banded_rank(times, keys, band, [F.col("at")], F.col("count"), "t")
-    earlier = banded_rank(earlier, keys, band, [F.col("at")], F.col("rank2"), "ranks2")
-    totals = times.groupBy(*keys).agg(F.sum("count").alias("n"))
-    splits = join_keys(earlier, totals, keys).where("t > 0").withColumn("strength", F.expr("abs(t * (n + 1) - ranks2)"))
-    best = splits.groupBy(*keys).agg(F.max(F.struct("strength", (-F.col("at")).alias("at"))).alias("best"))
+    scores = join_keys(ranks, totals, keys).select(*keys, "value", F.expr("n - count - 2 * before").alias("score"))
+    scored = join_keys(cells, saved(spark, scores, "scores"), [*keys, "value"]).select(*keys, F.expr(f"at div {DAY}").alias("day"), "at", "score")
+    # One shuffle by day serves the sums by time, the running sums and the extremes.
+    times = scored.repartition(*keys, "day").groupBy(*keys, "day", "at").agg(F.sum("score").alias("score"))
+    within = Window.partitionBy(*keys, "day").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = times.withColumn("sum", F.sum("score").over(within) - F.col("score"))
+    days = earlier.groupBy(*keys, "day").agg(F.sum("score").alias("score"), F.max(F.struct("sum", (-F.col("at")).alias("at"))).alias("high"), F.min(F.struct("sum", "at")).alias("low"))
+    running = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = saved(spark, days, "days").withColumn("start", F.sum("score").over(running) - F.col("score"))
+    rise = F.struct((F.col("start") + F.col("high.sum")).alias("strength"), F.col("high.at").alias("at"))
+    fall = F.struct((-F.col("start") - F.col("low.sum")).alias("strength"), (-F.col("low.at")).alias("at"))
+    best = days.groupBy(*keys).agg(F.max(F.greatest(rise, fall)).alias("best"))
     best = join_keys(totals, best.select(*keys, F.col("best.strength").alias("strength"), (-F.col("best.at")).alias("split")), keys, "left")
     best = saved(spark, best.withColumn("split", F.when(F.col("strength") > 0, F.col("split"))), "strongest-splits")
     sides = join_keys(cells, best.select(*keys, "split").where("split is not null"), keys).withColumn("later", F.expr("at >= split"))
-    sides = sides.groupBy(*keys, "later", "value").agg(F.sum("count").alias("count"))
+    sides = sides.groupBy(*keys, "later", "value").agg(F.count(F.lit(1)).alias("count"))
     medians = distribution_profile(sides, [*keys, "later"], {"median": 0.5})
     medians = medians.groupBy(*keys).agg(F.max(F.when(~F.col("later"), F.col("median"))).alias("median_before"), F.max(F.when(F.col("later"), F.col("median"))).alias("median_after"))
     k, n = F.coalesce("strength", F.lit(0)).cast("double"), F.col("n").cast("double")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import sys
 from collections import Counter
 
 import numpy as np
@@ -93,3 +94,19 @@ def test_moments_of_close_values_far_from_zero(spark):
     d = x - x.mean()
     assert np.isclose(got.variance, x.var(ddof=1), rtol=1e-6) and np.isclose(got.skewness, (d**3).mean() / x.std() ** 3, rtol=1e-5)
     assert np.isclose(got.kurtosis, (d**4).mean() / x.var() ** 2 - 3, rtol=1e-5) and got.q75 == np.quantile(x, 0.75)
+
+
+def test_change_points_write_no_single_cells(spark, monkeypatch):
+    """What is written along the way holds values and days, far fewer than cells."""
+    module = sys.modules["profspark.operators.change_points"]
+    written, save = [], module.saved
+
+    def counted(spark, df, name):
+        written.append(save(spark, df, name))
+        return written[-1]
+
+    monkeypatch.setattr(module, "saved", counted)
+    long = spark.range(3000).selectExpr("'a' AS key", "CAST(id % 7 + if(id >= 1000, 3, 0) AS DOUBLE) AS value", "timestamp_seconds(1700000000 + id * 60) AS time")
+    found = module.change_points(long, ["key"], "time").first()
+    assert found.n == 3000 and (found.median_before, found.median_after) == (3.0, 6.0)
+    assert max(table.count() for table in written) <= 10
