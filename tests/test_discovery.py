@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from profspark import reports
+from profspark.operators import candidate_keys
 from profspark.operators.change_points import change_points
 from profspark.operators.outliers import chi_square_tail, unusual_rows
 from profspark.schema import MEASURE_COLUMNS
@@ -59,6 +60,17 @@ def test_change_points_equal_all_pairs(spark):
             assert (r.changed_at, r.median_before, r.median_after) == (None, None, None)
 
 
+def test_candidate_keys_send_few_hashes(spark, monkeypatch):
+    """However many column sets are left, a row sends only a few hashes while they are compared."""
+    rng = np.random.default_rng(3)
+    df = spark.createDataFrame(pd.DataFrame({f"c{i}": rng.integers(0, 150, 300) for i in range(10)}))
+    sent, repeated = [], candidate_keys._repeated
+    monkeypatch.setattr(candidate_keys, "_repeated", lambda codes, sets, share: sent.append((share, len(sets) / share)) or repeated(codes, sets, share))
+    assert candidate_keys.candidate_keys(df)
+    compared = [hashes for share, hashes in sent if share > 1]
+    assert compared and max(compared) <= 2 * candidate_keys.HASHES
+
+
 def test_lab_change_points(spark, odd):
     got = reports.lab_change_points(spark, odd).toPandas()
     assert not got.duplicated(["lab_code", "feature"]).any() and set(got.feature) <= set(MEASURE_COLUMNS)
