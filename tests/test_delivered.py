@@ -137,6 +137,29 @@ def test_audit_adds_up(spark, sf001):
     assert audit.n_lines.sum() == len(lines)
 
 
+def test_files_are_read_once(spark, monkeypatch, tmp_path):
+    """Records and quarantine come from one reading of the staged files."""
+    from profspark import reports
+
+    seen, read_staged = spark.sparkContext.accumulator(0), delivered.read_staged
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    def read(spark, folder):
+        staged = read_staged(spark, folder)
+        return staged.mapInArrow(counted, staged.schema)
+
+    good = ",".join(["7", "B"] + ["1.5"] * 30)
+    lines = [(1, 5, 1, good), (2, 5, 2, "7,B"), (3, 6, 1, ""), (4, 6, 2, good)]
+    spark.createDataFrame(lines, "line_id long, batch_id long, line_no int, line string").write.parquet(str(tmp_path / "case_lines.parquet"))
+    monkeypatch.setattr(delivered, "read_staged", read)
+    assert {r.line_id for r in reports.csv_scan(spark, str(tmp_path)).collect()} == {1, 4}
+    assert seen.value == len(lines)
+
+
 def test_jobs_write_every_table(spark, odd, monkeypatch, tmp_path):
     """Records and quarantine hold every line that is not skipped; both jobs leave their summaries beside them."""
     from profspark import reports
