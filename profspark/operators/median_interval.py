@@ -10,18 +10,35 @@ above the middle, and no resample is ever drawn.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from profspark.functions.sqltext import dbl, ident
 from profspark.operators.distribution import distribution_profile, value_band
 from profspark.operators.frequency import value_frequencies
 from profspark.operators.long import feature_values, finite
 from profspark.operators.ranking import banded_rank
+from profspark.schema import positions_of
 from profspark.session import saved
 
 
+def _spread(df: DataFrame, columns: Sequence[str], by: str, medians: Mapping[int, float]) -> DataFrame:
+    """``position, n_ids, spread``: groups with values, and the deviation of the sum over as many drawn groups.
+
+    A group travels as one row with a small number for each column, never as its values.
+    """
+    positions = {c: positions_of(df)[c] for c in columns}
+    # Values below the median less those above, NULL for a group without values; those at the median count half on each side.
+    side = "sum(CASE WHEN abs({x}) < double('inf') THEN CASE WHEN {x} < {m} THEN 1 WHEN {x} > {m} THEN -1 ELSE 0 END END) AS side{p}".format
+    sides = [F.expr(side(x=f"CAST({ident(c)} AS DOUBLE)", m=dbl(medians.get(p, 0.0)), p=p)) for c, p in positions.items()]
+    cells = ", ".join(f"named_struct('position', {p}, 'side', side{p} / 2.0D)" for p in positions.values())
+    groups = df.groupBy(by).agg(*sides).select(F.expr(f"inline(array({cells}))")).where("side IS NOT NULL")
+    spread = F.sqrt(F.sum(F.col("side") * F.col("side")) - F.sum("side") * F.sum("side") / F.count(F.lit(1)))
+    return groups.groupBy("position").agg(F.count(F.lit(1)).alias("n_ids"), spread.alias("spread"))
+
+
 def median_intervals(df: DataFrame, columns: Sequence[str], by: str, deviations: float = 1.96) -> DataFrame:
     """``position, n_ids, median, lower, upper`` of each column with values.
 
@@ -29,14 +46,9 @@ def median_intervals(df: DataFrame, columns: Sequence[str], by: str, deviations:
     values.  ``lower`` and ``upper`` lie ``deviations`` standard deviations from the
     middle, 2.5 percent of resampled medians beyond each by default.
     """
-    counts = value_frequencies(finite(feature_values(df, columns, keys=[by])), [by, "position"])
-    counts = saved(df.sparkSession, counts, "values-by-group")
-    freq = counts.groupBy("position", "value").agg(F.sum("count").alias("count"))
+    freq = saved(df.sparkSession, value_frequencies(finite(feature_values(df, columns)), ["position"]), "value-counts")
     medians = saved(df.sparkSession, distribution_profile(freq, ["position"], {"median": 0.5}).select("position", "n", "median"), "medians")
-    # Values at the median count half on each side.
-    side = F.expr("sum(count * CASE WHEN value < median THEN 0.5D WHEN value > median THEN -0.5D ELSE 0.0D END)")
-    groups = counts.join(medians, "position").groupBy("position", by).agg(side.alias("side"))
-    spread = groups.groupBy("position").agg(F.count(F.lit(1)).alias("n_ids"), F.sqrt(F.sum(F.col("side") * F.col("side")) - F.sum("side") * F.sum("side") / F.count(F.lit(1))).alias("spread"))
+    spread = _spread(df, columns, by, {r.position: r["median"] for r in medians.collect()})
     reach = medians.join(spread, "position").withColumn("away", F.lit(deviations) * F.col("spread"))
     # The value whose rows cover a rank; ranks count from zero.
     ranked = banded_rank(freq, ["position"], value_band("value"), [F.col("value")], F.col("count"), "_before").join(reach, "position")

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from profspark import reports
-from profspark.operators import candidate_keys
+from profspark.operators import candidate_keys, median_interval
 from profspark.operators.change_points import change_points
 from profspark.operators.outliers import chi_square_tail, unusual_rows
 from profspark.schema import MEASURE_COLUMNS
@@ -94,6 +94,21 @@ def test_median_intervals_hold_resampled_medians(spark, odd):
         assert low[0] <= r.lower <= low[1] and high[0] <= r.upper <= high[1], (c, r, low, high)
 
 
+def test_median_intervals_keep_no_values_by_group(spark, monkeypatch):
+    """What is written on the way grows with the different values, not with the groups."""
+    df = spark.createDataFrame([(i % 150, float(i % 5), float(i % 3)) for i in range(400)], "id long, x double, y double")
+    written, saved = [], median_interval.saved
+
+    def counted(*args):
+        written.append(saved(*args))
+        return written[-1]
+
+    monkeypatch.setattr(median_interval, "saved", counted)
+    found = {r.position: (r.n_ids, r["median"]) for r in median_interval.median_intervals(df, ["x", "y"], "id").collect()}
+    assert found == {2: (150, 2.0), 3: (150, 1.0)}
+    assert sum(t.count() for t in written) == 5 + 3 + 2
+
+
 def test_inclusions_equal_plain_sets(spark, odd):
     values, kinds = {}, defaultdict(list)
     for name in TABLES:
