@@ -205,3 +205,29 @@ def test_audit_reads_lines_once(spark, capsys):
     assert sorted(map(tuple, audit.collect())) == [(0, 2, 3, 1, 2, 0, True), (1, None, 3, 0, 2, 1, None), (7, 1, 0, 0, 0, 0, False)]
     delivered.audit(lines, batches).explain()
     assert capsys.readouterr().out.count("Range (") == 1
+
+
+def test_line_code_is_small_enough_to_compile(spark, tmp_path, capsys):
+    """Java never compiles methods of over 8,000 bytes, which makes every line slow."""
+    lines = spark.createDataFrame([(1, 5, 1, "7,B")], "line_id long, batch_id long, line_no int, line string")
+    delivered.stage_files(lines, str(tmp_path / "files"))
+    delivered.outcomes(delivered.classify_lines(delivered.read_staged(spark, str(tmp_path / "files")))).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_folders_are_listed_in_few_tasks(spark, tmp_path):
+    """Batches share the tasks that list their folders, and the session's setting stays as it was."""
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before, many = spark.conf.get(name, None), 8 * spark.sparkContext.defaultParallelism + 40
+    lines = spark.range(many).selectExpr("id AS line_id", "id AS batch_id", "1 AS line_no", "'7,B' AS line")
+    delivered.stage_files(lines, str(tmp_path / "files"))
+    spark.sparkContext.setJobGroup("listing", "list the folders")
+    try:
+        staged = delivered.read_staged(spark, str(tmp_path / "files"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) < many
+    assert staged.count() == many and spark.conf.get(name, None) == before
