@@ -231,3 +231,32 @@ def test_folders_are_listed_in_few_tasks(spark, tmp_path):
     stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
     assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) < many
     assert staged.count() == many and spark.conf.get(name, None) == before
+
+
+def test_jobs_count_values_once(spark, monkeypatch, tmp_path):
+    """Both jobs read the records once for all statistics of the measures; labels and samples are read beside them."""
+    from profspark import reports
+    from profspark.operators import categorical
+
+    seen, n = spark.sparkContext.accumulator(0), 50
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    measures = ", ".join(f"CAST(id % {i + 3} AS DOUBLE) AS {c}" for i, c in enumerate(MEASURE_COLUMNS))
+    plain = spark.sql(f"SELECT id, 'B' AS diagnosis, {measures}, id % 2 AS batch_id FROM range({n})")
+    records = plain.mapInArrow(counted, plain.schema)
+
+    def read_by(run):
+        before = seen.value
+        run()
+        return seen.value - before
+
+    for name, beside in (
+        ("descriptive_statistics_job", lambda: categorical.categorical_summary(records, ["diagnosis"]).collect()),
+        ("distribution_analysis_job", lambda: reports._shapiro(records).collect()),
+    ):
+        monkeypatch.setattr(reports, "_load", lambda spark, root, name=name: (str(tmp_path / name), records, None))
+        assert read_by(lambda: getattr(reports, name)(spark, "").collect()) == read_by(beside) + n, name
