@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profspark.functions.sqltext import dbl, ident, string_lit
-from profspark.plans.numeric import numeric_profile
+from profspark.plans.numeric import numeric_profile, written_frequencies
 from profspark.schema import BENIGN, MALIGNANT, MEASURE_COLUMNS
 
 #: How labs write the two diagnoses, in lower case; the last one is Cyrillic.
@@ -32,14 +32,15 @@ def clean_rows(current: DataFrame) -> DataFrame:
     A measure is cleared if it is NaN, infinite, negative or 50 to 200 times the median
     of its column.  Medians are taken before anything is cleaned.
     """
-    medians = {r.feature: r.median for r in numeric_profile(current, MEASURE_COLUMNS, quantiles={"median": 0.5}).collect()}
-    wrong = {}
-    for c in MEASURE_COLUMNS:
-        x, median = ident(c), medians.get(c)
-        wrong[c] = f"(isnan({x}) OR abs({x}) = double('inf') OR {x} < 0"
-        if median is not None and 0 < median < float("inf"):
-            wrong[c] += f" OR {x} / {dbl(median)} BETWEEN {dbl(UNIT_ERROR[0])} AND {dbl(UNIT_ERROR[1])}"
-        wrong[c] += ")"
-    cleaned = {c: f"CASE WHEN NOT {w} THEN {ident(c)} END" for c, w in wrong.items()} | {"diagnosis": clean_diagnosis("diagnosis")}
-    cleared = " + ".join(f"CAST({ident(c)} IS NOT NULL AND {w} AS INT)" for c, w in wrong.items())
-    return current.select(*(F.expr(cleaned.get(c, ident(c))).alias(c) for c in current.columns), F.expr(cleared).alias("n_cleared"))
+    profile = numeric_profile(current, MEASURE_COLUMNS, quantiles={"median": 0.5}, freq=written_frequencies(current, MEASURE_COLUMNS))
+    medians = {r.feature: r.median for r in profile.collect()}
+    known = [m if m is not None and 0 < m < float("inf") else None for m in map(medians.get, MEASURE_COLUMNS)]
+    scales = ", ".join("CAST(NULL AS DOUBLE)" if m is None else dbl(m) for m in known)
+    unit_error = f"coalesce(x / element_at(array({scales}), i + 1) BETWEEN {dbl(UNIT_ERROR[0])} AND {dbl(UNIT_ERROR[1])}, false)"
+    wrong = f"isnan(x) OR abs(x) = double('inf') OR x < 0 OR {unit_error}"
+    # One expression for all cells: with one for each measure, the generated code is too large for Java to compile.
+    cells = current.select("*", F.array(*map(ident, MEASURE_COLUMNS)).alias("_cells"))
+    cells = cells.withColumn("_clean", F.expr(f"transform(_cells, (x, i) -> CASE WHEN NOT ({wrong}) THEN x END)"))
+    cleaned = {c: f"_clean[{i}]" for i, c in enumerate(MEASURE_COLUMNS)} | {"diagnosis": clean_diagnosis("diagnosis")}
+    cleared = F.expr("size(array_compact(_cells)) - size(array_compact(_clean))").alias("n_cleared")
+    return cells.select(*(F.expr(cleaned.get(c, ident(c))).alias(c) for c in current.columns), cleared)

@@ -36,9 +36,15 @@ def with_arrival(specimens: DataFrame, batches: DataFrame) -> DataFrame:
     return joined.drop("_bid")
 
 
-def current_versions(specimens: DataFrame, batches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(current, conflicts)`` over all rows at once."""
+def current_versions(specimens: DataFrame, batches: DataFrame, write: bool = False) -> tuple[DataFrame, DataFrame]:
+    """``(current, conflicts)`` over all rows at once.
+
+    With ``write``, the latest versions are written first, so that they are not
+    looked for twice where both tables are used.
+    """
     top = versions.latest_versions(with_arrival(specimens, batches), "id", ORDER_COLS)
+    if write:
+        top = saved(top.sparkSession, top, "latest-versions")
     return versions.split_conflicts(top, "id")
 
 

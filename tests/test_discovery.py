@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import defaultdict
 from itertools import combinations
 from statistics import NormalDist
@@ -16,6 +17,7 @@ from profspark import reports
 from profspark.operators import candidate_keys, median_interval
 from profspark.operators.change_points import change_points
 from profspark.operators.outliers import chi_square_tail, unusual_rows
+from profspark.plans.clean import clean_rows
 from profspark.schema import MEASURE_COLUMNS
 
 TABLES = reports.SPECIMEN_TABLES
@@ -206,6 +208,14 @@ def test_clean_specimens(spark, odd):
     assert got.n_cleared.sum() >= cleared > 0
 
 
+def test_cleaning_code_is_small_enough_to_compile(spark, capsys):
+    """Java never compiles methods of over 8,000 bytes, which makes every row slow."""
+    rows = spark.range(5).selectExpr("id", "'b' AS diagnosis", *(f"id + 1.5D AS {c}" for c in MEASURE_COLUMNS))
+    clean_rows(rows).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_candidate_keys_equal_counting(spark, odd):
     expected = set()
     for name in TABLES:
